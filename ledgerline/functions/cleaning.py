@@ -113,3 +113,16 @@ def channel_key(channel: Column) -> Column:
     """Payment channel name folded for grouping: trimmed, lower-cased, ``unknown`` when blank."""
     k = F.lower(strip_space(channel))
     return F.when(k.isNull() | (k == ""), F.lit("unknown")).otherwise(k)
+
+
+def opaque(c: Column) -> Column:
+    """``c`` unchanged, but hidden from predicate pushdown.
+
+    Callers filter on decoded verdicts such as ``reject_reason``. Catalyst
+    would push such a filter through every projection below it with all
+    aliases inlined, so the raw value would be re-parsed and every field
+    re-derived inside one oversized generated method. Guarding the value with
+    the partition id (always >= 0, but non-deterministic to the optimizer)
+    keeps the filter where it is written.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)

@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import dashboard, feeds, ledgers, members, reports, sync
+from .plans import changes, dashboard, feeds, ledgers, members, reports, sheets, sync
 from .plans.members import MemberFilter
+from .schemas import MEMBER_TABLES
 from .tables import Tables
 
 # Reporting clock of the stored data set: "now" for the inactivity and follow-up reports.
@@ -339,3 +340,58 @@ def feed_duplicate_report(spark, root) -> DataFrame:
 
 def approx_heavy_payers(spark, root) -> DataFrame:
     return sync.approx_heavy_payers(_t(spark, root).feed_records)
+
+
+# Member sheets
+
+# The command line's row range for a partial import: data rows [start, end) of each workbook.
+SLICE_START, SLICE_END = 100, 600
+
+
+def _stored_members(t: Tables) -> dict:
+    return {name: t[name] for name in MEMBER_TABLES}
+
+
+def split_member_sheet(spark, root) -> DataFrame:
+    return sheets.split_member_sheet(_t(spark, root).member_rows)
+
+
+def member_sheet_rejects(spark, root) -> DataFrame:
+    return sheets.member_sheet_rejects(_t(spark, root).member_rows)
+
+
+def slice_member_rows(spark, root) -> DataFrame:
+    return sheets.slice_member_rows(_t(spark, root).member_rows, SLICE_START, SLICE_END)
+
+
+def import_members(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return sheets.import_members(t.member_rows, _stored_members(t))["users"]
+
+
+# Member changes
+
+
+def create_members(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return changes.create_members(t.member_changes, _stored_members(t))
+
+
+def update_members(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return changes.apply_changes(t.member_changes, _stored_members(t), ops=("update",))[0]["users"]
+
+
+def delete_members(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return changes.apply_changes(t.member_changes, _stored_members(t), ops=("delete",))[0]["users"]
+
+
+def apply_member_changes(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return changes.apply_changes(t.member_changes, _stored_members(t))[0]["users"]
+
+
+def member_change_rejects(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return changes.member_change_rejects(t.member_changes, _stored_members(t))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cleaning import opaque
 from ..functions.records import (
     KeyResolver,
     feed_text,
@@ -102,18 +103,6 @@ def _cleanup(df: DataFrame, resolver: KeyResolver) -> DataFrame:
     return resolver.drop_keys(df).drop(*tmp)
 
 
-def _opaque(c: Column) -> Column:
-    """``c`` unchanged, but hidden from predicate pushdown.
-
-    Callers filter on ``reject_reason``. Catalyst would push such a filter
-    through every projection of the decoder with all aliases inlined, so the
-    record would be re-parsed and every key re-read inside one oversized
-    generated method. Guarding the value with the partition id (always >= 0,
-    but non-deterministic to the optimizer) keeps the filter above the decoder.
-    """
-    return F.when(F.spark_partition_id() >= 0, c)
-
-
 def decode_records(feed_records: DataFrame) -> DataFrame:
     """Every record of every feed, typed in one pass, with ``reject_reason`` NULL when usable.
 
@@ -148,7 +137,7 @@ def decode_records(feed_records: DataFrame) -> DataFrame:
         "*",
         F.when(is_wallet, zero).alias("total_deposits"),
         F.when(is_wallet, zero).alias("total_withdrawals"),
-        _opaque(reason).alias("reject_reason"),
+        opaque(reason).alias("reject_reason"),
         arrival_order(df).alias("_ord"),
     )
     return _cleanup(df, r)
@@ -179,7 +168,7 @@ def decode_identities(feed_records: DataFrame) -> DataFrame:
     picks += [r.pick(USER_ALIASES[f]).alias("_p_" + f) for f in _USER_FIELDS]
     df = _typed(df.select("*", *picks), _USER_FIELDS)
     reason = F.when(F.col("_idv").isNull(), F.lit("missing_id")).when(F.col("user_id").isNull(), F.lit("bad_id"))
-    df = df.select("*", _opaque(reason).alias("reject_reason"), arrival_order(df).alias("_ord"))
+    df = df.select("*", opaque(reason).alias("reject_reason"), arrival_order(df).alias("_ord"))
     return _cleanup(df, r)
 
 
