@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import changes, dashboard, feeds, ledgers, members, reports, sheets, sync
+from .plans import changes, dashboard, feeds, ledgers, members, models, referrals, reports, sheets, sync
 from .plans.members import MemberFilter
 from .schemas import MEMBER_TABLES
 from .tables import Tables
@@ -395,3 +395,44 @@ def apply_member_changes(spark, root) -> DataFrame:
 def member_change_rejects(spark, root) -> DataFrame:
     t = _t(spark, root)
     return changes.member_change_rejects(t.member_changes, _stored_members(t))
+
+
+# Referral graph
+
+
+def referral_downline_size(spark, root) -> DataFrame:
+    return referrals.referral_downline_size(_t(spark, root).user_agents)
+
+
+def referral_depth(spark, root) -> DataFrame:
+    return referrals.referral_depth(_t(spark, root).user_agents)
+
+
+def referral_cycles(spark, root) -> DataFrame:
+    return referrals.referral_cycles(_t(spark, root).user_agents)
+
+
+def referral_clusters(spark, root) -> DataFrame:
+    return referrals.referral_clusters(_t(spark, root).user_agents)
+
+
+def agent_downline_deposits(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return referrals.agent_downline_deposits(t.users, t.user_agents, t.user_financials)
+
+
+# Models and risk
+
+
+def churn_propensity(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return models.churn_propensity(t.users, t.user_financials, t.user_devices, t.deposits, t.withdrawals)
+
+
+def deposit_forecast(spark, root) -> DataFrame:
+    return models.deposit_forecast(_t(spark, root).deposits)
+
+
+def suspicious_account_score(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return models.suspicious_account_score(t.users, t.user_devices, t.user_agents, t.deposits, t.withdrawals)
