@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import day_start
 
-ZERO_MONEY = F.lit(0).cast("decimal(28,2)")
+
+def _zero_total():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def summary(users: DataFrame, deposits: DataFrame, withdrawals: DataFrame, wallet: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def summary(users: DataFrame, deposits: DataFrame, withdrawals: DataFrame, walle
     rows = u.union(d).union(w).union(b)
 
     def total(tag: str) -> Column:
-        return F.coalesce(F.sum(F.when(src == tag, F.col("amount"))), ZERO_MONEY).cast("decimal(28,2)")
+        return F.coalesce(F.sum(F.when(src == tag, F.col("amount"))), _zero_total()).cast("decimal(28,2)")
 
     return rows.agg(
         F.count_if(src == "u").alias("total_users"),

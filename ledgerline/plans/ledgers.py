@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import channel_key
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+
+def _zero_total():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def _sum0(c):
-    return F.coalesce(F.sum(c), ZERO).cast("decimal(28,2)")
+    return F.coalesce(F.sum(c), _zero_total()).cast("decimal(28,2)")
 
 
 def reconcile_deposit_totals(fin: DataFrame, deposits: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def reconcile_deposit_totals(fin: DataFrame, deposits: DataFrame) -> DataFrame:
     out = j.select(
         "user_id",
         F.coalesce(F.col("total_deposits"), F.lit(0).cast("decimal(18,2)")).alias("financial_total"),
-        F.coalesce(F.col("ledger_total"), ZERO).cast("decimal(28,2)").alias("ledger_total"),
+        F.coalesce(F.col("ledger_total"), _zero_total()).cast("decimal(28,2)").alias("ledger_total"),
         F.coalesce(F.col("ledger_rows"), F.lit(0)).cast("bigint").alias("ledger_rows"),
     )
     out = out.withColumn("difference", (F.col("financial_total") - F.col("ledger_total")).cast("decimal(28,2)"))
@@ -138,7 +140,7 @@ def rolling_7day_deposits(deposits: DataFrame, days: int = 7) -> DataFrame:
     filled = calendar.join(daily, "day", "left").select(
         "day",
         F.coalesce(F.col("daily_rows"), F.lit(0)).cast("bigint").alias("daily_rows"),
-        F.coalesce(F.col("daily_amount"), ZERO).alias("daily_amount"),
+        F.coalesce(F.col("daily_amount"), _zero_total()).alias("daily_amount"),
     )
     w = Window.orderBy("day").rowsBetween(-(days - 1), 0)
     return filled.withColumn("rolling_7d", F.sum("daily_amount").over(w).cast("decimal(28,2)"))
