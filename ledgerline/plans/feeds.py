@@ -20,9 +20,9 @@ from ..functions.records import (
     feed_text,
     feed_time,
     money_or_zero,
-    variant_decimal,
-    variant_text,
-    variant_time_text,
+    value_decimal,
+    value_text,
+    value_time_text,
 )
 from ..schemas import FEED_ALIASES, FEEDS, ID_KEYS, LEDGER_WIDTH, USER_ALIASES
 
@@ -75,17 +75,17 @@ _USER_FIELDS = {
 
 
 def _typed(df: DataFrame, picks: dict[str, tuple]) -> DataFrame:
-    """Turn picked variant columns ``_p_<field>`` into typed, cleaned columns ``<field>``."""
+    """Turn picked ``(_pk_<field>, _pt_<field>)`` type/text columns into typed, cleaned ``<field>`` columns."""
     stage = []
     for field, (kind, _w) in picks.items():
-        p = F.col("_p_" + field)
+        k, t = F.col("_pk_" + field), F.col("_pt_" + field)
         if kind == "text":
-            stage.append(variant_text(p).alias("_x_" + field))
+            stage.append(value_text(k, t).alias("_x_" + field))
         elif kind == "money":
-            stage.append(variant_decimal(p).alias("_x_" + field))
+            stage.append(value_decimal(k, t).alias("_x_" + field))
         else:
-            stage.append(variant_time_text(p).alias("_x_" + field))
-    df = df.select("*", variant_decimal(F.col("_idv")).alias("_idd"), *stage)
+            stage.append(value_time_text(k, t).alias("_x_" + field))
+    df = df.select("*", value_decimal(F.col("_pk_id"), F.col("_pt_id")).alias("_idd"), *stage)
     final = [F.col("_idd").try_cast("bigint").alias("user_id")]
     for field, (kind, width) in picks.items():
         x = F.col("_x_" + field)
@@ -99,7 +99,7 @@ def _typed(df: DataFrame, picks: dict[str, tuple]) -> DataFrame:
 
 
 def _cleanup(df: DataFrame, resolver: KeyResolver) -> DataFrame:
-    tmp = [c for c in df.columns if c.startswith(("_p_", "_x_")) or c in ("_v", "_idd")]
+    tmp = [c for c in df.columns if c.startswith(("_pk_", "_pt_", "_x_")) or c in ("_v", "_idd")]
     return resolver.drop_keys(df).drop(*tmp)
 
 
@@ -120,16 +120,17 @@ def decode_records(feed_records: DataFrame) -> DataFrame:
         for keys in FEED_ALIASES[f].values():
             all_keys += keys
     df = r.add_keys(df, all_keys)
-    picks = [r.pick(ID_KEYS).alias("_idv")]
+    picks = [r.pick(ID_KEYS, "kind").alias("_pk_id"), r.pick(ID_KEYS, "txt").alias("_pt_id")]
     for field, (_kind, _w, feeds) in _FEED_FIELDS.items():
-        picks.append(_by_feed({f: r.pick(FEED_ALIASES[f][field]) for f in feeds}).alias("_p_" + field))
+        for part, prefix in (("kind", "_pk_"), ("txt", "_pt_")):
+            picks.append(_by_feed({f: r.pick(FEED_ALIASES[f][field], part) for f in feeds}).alias(prefix + field))
     df = df.select("*", *picks)
     df = _typed(df, {f: (k, w) for f, (k, w, _) in _FEED_FIELDS.items()})
     zero = F.lit(0).cast("decimal(18,2)")
     is_wallet = F.col("feed") == "wallet"
     reason = (
         F.when(~F.col("feed").isin(FEEDS), F.lit("unknown_feed"))
-        .when(F.col("_idv").isNull(), F.lit("missing_id"))
+        .when(F.col("_pk_id").isNull(), F.lit("missing_id"))
         .when(F.col("user_id").isNull(), F.lit("bad_id"))
         .when(F.col("feed").isin(list(_LEDGERS)) & F.col("create_time").isNull(), F.lit("missing_create_time"))
     )
@@ -164,10 +165,11 @@ def decode_identities(feed_records: DataFrame) -> DataFrame:
     )
     r = KeyResolver("_v", "_xlsx")
     df = r.add_keys(df, list(ID_KEYS) + [k for keys in USER_ALIASES.values() for k in keys])
-    picks = [r.pick(ID_KEYS).alias("_idv")]
-    picks += [r.pick(USER_ALIASES[f]).alias("_p_" + f) for f in _USER_FIELDS]
+    picks = [r.pick(ID_KEYS, "kind").alias("_pk_id"), r.pick(ID_KEYS, "txt").alias("_pt_id")]
+    for f in _USER_FIELDS:
+        picks += [r.pick(USER_ALIASES[f], "kind").alias("_pk_" + f), r.pick(USER_ALIASES[f], "txt").alias("_pt_" + f)]
     df = _typed(df.select("*", *picks), _USER_FIELDS)
-    reason = F.when(F.col("_idv").isNull(), F.lit("missing_id")).when(F.col("user_id").isNull(), F.lit("bad_id"))
+    reason = F.when(F.col("_pk_id").isNull(), F.lit("missing_id")).when(F.col("user_id").isNull(), F.lit("bad_id"))
     df = df.select("*", opaque(reason).alias("reject_reason"), arrival_order(df).alias("_ord"))
     return _cleanup(df, r)
 
