@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 
 from ..schemas import FEED_NULL_TEXT, NA_MARKERS
 
-# Leading or trailing white space in the Unicode sense (tabs, newlines, NBSP...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character Python's ``str.strip()`` treats as white space: ASCII tabs, line breaks and
+# separators (U+0009-U+000D, U+001C-U+001F), space, NEL, no-break space, and the Unicode
+# space separators and line/paragraph separators.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(c: Column) -> Column:
-    """Remove surrounding white space, Unicode-aware (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove surrounding white space as ``str.strip()`` does (Spark's ``trim`` only removes spaces)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column, width: int | None = None, null_words=FEED_NULL_TEXT) -> Column:
     """Trim, null out blank text and the given placeholder words, cut to ``width``."""
-    s = strip_space(c)
-    blank = s == ""
+    return finish_text(strip_space(c), width, null_words)
+
+
+def finish_text(stripped: Column, width: int | None = None, null_words=FEED_NULL_TEXT) -> Column:
+    """The rest of :func:`clean_text` for text that is already stripped."""
+    blank = stripped == ""
     if null_words:
-        blank = blank | s.isin(list(null_words))
-    s = F.when(blank, F.lit(None).cast("string")).otherwise(s)
+        blank = blank | stripped.isin(list(null_words))
+    s = F.when(blank, F.lit(None).cast("string")).otherwise(stripped)
     if width:
         s = F.substring(s, 1, width)
     return s
@@ -77,6 +87,28 @@ _OFFSET = r"(\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)\s*(?:Z|[+-]\d{2}(?::?\d{2})?)$"
 _CANONICAL = r"^\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?$"
 
 
+def canonical_time_text(text: Column, keep_fraction: bool) -> Column:
+    """Rewrite accepted time layouts to ISO order without offset (and without fraction unless kept).
+
+    Each rewrite runs only when the text holds the character it is about
+    (a slash, an offset sign or ``Z``, a decimal point), so plain ISO text
+    costs no regular expression here.
+    """
+    s = strip_space(text)
+    slash = F.instr(s, "/") > 0
+    s = F.when(slash, F.regexp_replace(F.regexp_replace(s, _MDY, "$3-$1-$2$4"), _YMD, "$1-$2-$3$4")).otherwise(s)
+    tail = F.substring(s, 11, 64)
+    has_offset = (F.instr(tail, "+") > 0) | (F.instr(tail, "-") > 0) | (F.instr(tail, "Z") > 0)
+    s = F.when(has_offset, F.regexp_replace(s, _OFFSET, "$1")).otherwise(s)
+    frac = r"(:\d{2}\.\d{6})\d+$" if keep_fraction else r"(:\d{2})\.\d+$"
+    return F.when(F.instr(s, ".") > 0, F.regexp_replace(s, frac, "$1")).otherwise(s)
+
+
+def time_from_canonical(s: Column) -> Column:
+    """A zoneless timestamp from canonical text; NULL unless it has the ISO shape."""
+    return F.when(s.rlike(_CANONICAL), s.try_cast("timestamp_ntz"))
+
+
 def parse_time(text: Column, keep_fraction: bool) -> Column:
     """Parse ISO, ``yyyy/MM/dd`` or ``MM/dd/yyyy`` text (optional time) to a zoneless timestamp.
 
@@ -86,15 +118,7 @@ def parse_time(text: Column, keep_fraction: bool) -> Column:
     ``keep_fraction`` (then kept to the microsecond). Anything else, including
     bare epoch numbers, is NULL.
     """
-    s = strip_space(text)
-    s = F.regexp_replace(s, _MDY, "$3-$1-$2$4")
-    s = F.regexp_replace(s, _YMD, "$1-$2-$3$4")
-    s = F.regexp_replace(s, _OFFSET, "$1")
-    if keep_fraction:
-        s = F.regexp_replace(s, r"(:\d{2}\.\d{6})\d+$", "$1")
-    else:
-        s = F.regexp_replace(s, r"(:\d{2})\.\d+$", "$1")
-    return F.when(s.rlike(_CANONICAL), s.try_cast("timestamp_ntz"))
+    return time_from_canonical(canonical_time_text(text, keep_fraction))
 
 
 def day_start(ts: Column) -> Column:

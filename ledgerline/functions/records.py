@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .cleaning import clean_text, number_text, parse_time, to_decimal
+from .cleaning import number_text, to_decimal
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -121,16 +121,6 @@ def value_time_text(kind: Column, text: Column) -> Column:
     return F.when(kind == "STRING", text)
 
 
-def feed_text(text: Column, width: int | None) -> Column:
-    """Feed text: stripped, NULL for blank, ``None``, ``nan`` or ``NaT``, cut to ``width``."""
-    return clean_text(text, width)
-
-
 def money_or_zero(dec: Column) -> Column:
     """Money rounded half away from zero to cents; 0 when unusable or out of range."""
     return F.coalesce(dec.try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
-
-
-def feed_time(text: Column) -> Column:
-    """Feed time (ISO, yyyy/MM/dd or MM/dd/yyyy) with fractions dropped; NULL otherwise."""
-    return parse_time(text, keep_fraction=False)

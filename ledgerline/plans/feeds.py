@@ -14,11 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import opaque
+from ..functions.cleaning import canonical_time_text, finish_text, opaque, strip_space, time_from_canonical
 from ..functions.records import (
     KeyResolver,
-    feed_text,
-    feed_time,
     money_or_zero,
     value_decimal,
     value_text,
@@ -75,26 +73,31 @@ _USER_FIELDS = {
 
 
 def _typed(df: DataFrame, picks: dict[str, tuple]) -> DataFrame:
-    """Turn picked ``(_pk_<field>, _pt_<field>)`` type/text columns into typed, cleaned ``<field>`` columns."""
+    """Turn picked ``(_pk_<field>, _pt_<field>)`` type/text columns into typed, cleaned ``<field>`` columns.
+
+    Each step is its own projection, so the stripped text and the
+    canonical time text are computed once and not re-evaluated inside the
+    branches that use them.
+    """
     stage = []
     for field, (kind, _w) in picks.items():
         k, t = F.col("_pk_" + field), F.col("_pt_" + field)
         if kind == "text":
-            stage.append(value_text(k, t).alias("_x_" + field))
+            stage.append(strip_space(value_text(k, t)).alias("_x_" + field))
         elif kind == "money":
             stage.append(value_decimal(k, t).alias("_x_" + field))
         else:
-            stage.append(value_time_text(k, t).alias("_x_" + field))
+            stage.append(canonical_time_text(value_time_text(k, t), keep_fraction=False).alias("_x_" + field))
     df = df.select("*", value_decimal(F.col("_pk_id"), F.col("_pt_id")).alias("_idd"), *stage)
     final = [F.col("_idd").try_cast("bigint").alias("user_id")]
     for field, (kind, width) in picks.items():
         x = F.col("_x_" + field)
         if kind == "text":
-            final.append(feed_text(x, width).alias(field))
+            final.append(finish_text(x, width).alias(field))
         elif kind == "money":
             final.append(money_or_zero(x).alias(field))
         else:
-            final.append(feed_time(x).alias(field))
+            final.append(time_from_canonical(x).alias(field))
     return df.select("*", *final)
 
 
