@@ -24,9 +24,10 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table, with its declared schema when it has one."""
     reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    if name not in SCHEMAS:
+        return reader.parquet(table_path(root, name))
+    # A day-partitioned table also carries its partition column; keep the declared ones.
+    return reader.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(*SCHEMAS[name].names)
 
 
 @dataclass
