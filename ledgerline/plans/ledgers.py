@@ -77,19 +77,30 @@ def deposit_channel_daily(deposits: DataFrame) -> DataFrame:
     )
 
 
-def first_deposit_conversion(users: DataFrame, deposits: DataFrame, window_seconds: int = 604800) -> DataFrame:
-    """Per sign-up month: sign-ups, members who deposited within the window after signing up, and the rate.
-
-    Deposits join their member's sign-up time (an equi-join on ``user_id``;
-    adaptive execution splits a heavy payer's partition), are filtered to
-    the window, and reduce to one row per converted member.
+def first_deposit_conversion(users: DataFrame, deposits: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per sign-up month: sign-ups, members who deposited within ``window_days`` of signing up, and the rate.
+
+    Deposits are first reduced to one row per member and day (first and last
+    time of that day), so a member with a huge number of deposits brings at
+    most one row per day to the join. The check stays exact: a day strictly
+    inside the window counts if it has any deposit, the sign-up day if its
+    last deposit is at or after sign-up, and the closing day if its first
+    deposit is before the window ends.
     """
     signup = users.where(F.col("create_time").isNotNull()).select("user_id", F.col("create_time").alias("signed_up"))
-    window_end = F.col("signed_up") + F.make_dt_interval(secs=F.lit(window_seconds))
+    per_day = deposits.groupBy("user_id", F.to_date("create_time").alias("d")).agg(
+        F.min("create_time").alias("first_at"), F.max("create_time").alias("last_at")
+    )
+    end = F.col("signed_up") + F.make_dt_interval(F.lit(window_days))
+    start_day, end_day = F.to_date("signed_up"), F.to_date(end)
+    hit = (
+        ((F.col("d") > start_day) & (F.col("d") < end_day))
+        | ((F.col("d") == start_day) & (F.col("last_at") >= F.col("signed_up")) & (F.col("first_at") < end))
+        | ((F.col("d") == end_day) & (F.col("first_at") < end) & (F.col("last_at") >= F.col("signed_up")))
+    )
     converted = (
-        deposits.select("user_id", F.col("create_time").alias("paid_at"))
-        .join(signup, "user_id")
-        .where((F.col("paid_at") >= F.col("signed_up")) & (F.col("paid_at") < window_end))
+        per_day.join(signup, "user_id")
+        .where((F.col("d") >= start_day) & (F.col("d") <= end_day) & hit)
         .select("user_id")
         .distinct()
         .withColumn("converted", F.lit(True))
@@ -107,19 +118,26 @@ def _month_index(c):
 
 
 def cohort_monthly_deposits(users: DataFrame, deposits: DataFrame) -> DataFrame:
-    """Deposit activity of each sign-up month cohort per month offset (negative before sign-up)."""
+    """Deposit activity of each sign-up month cohort per month offset (negative before sign-up).
+
+    Deposits are summed per member and month before the join, so each member
+    brings one row per active month and the distinct payer count is a plain
+    row count.
+    """
     cohort = users.where(F.col("create_time").isNotNull()).select("user_id", F.col("create_time").alias("signed_up"))
+    per_month = deposits.groupBy("user_id", F.trunc(F.to_date("create_time"), "month").alias("paid_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt")
+    )
     return (
-        deposits.select("user_id", "amount", "create_time")
-        .join(cohort, "user_id")
+        per_month.join(cohort, "user_id")
         .groupBy(
             F.trunc(F.to_date("signed_up"), "month").alias("cohort_month"),
-            (_month_index(F.col("create_time")) - _month_index(F.col("signed_up"))).cast("int").alias("month_offset"),
+            (_month_index(F.col("paid_month")) - _month_index(F.col("signed_up"))).cast("int").alias("month_offset"),
         )
         .agg(
-            F.countDistinct("user_id").alias("payers"),
-            F.count(F.lit(1)).alias("deposits"),
-            F.sum("amount").cast("decimal(28,2)").alias("amount"),
+            F.count(F.lit(1)).alias("payers"),
+            F.sum("n").cast("bigint").alias("deposits"),
+            F.sum("amt").cast("decimal(28,2)").alias("amount"),
         )
     )
 
