@@ -436,3 +436,7 @@ def deposit_forecast(spark, root) -> DataFrame:
 def suspicious_account_score(spark, root) -> DataFrame:
     t = _t(spark, root)
     return models.suspicious_account_score(t.users, t.user_devices, t.user_agents, t.deposits, t.withdrawals)
+
+
+def channel_status_mix(spark, root) -> DataFrame:
+    return ledgers.channel_status_mix(_t(spark, root).deposits)

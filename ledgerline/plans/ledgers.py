@@ -249,3 +249,18 @@ def approx_deposit_quantiles(deposits: DataFrame, accuracy: int = 10000) -> Data
             F.col("q")[2].cast("decimal(18,2)").alias("p99"),
         )
     )
+
+
+def channel_status_mix(deposits: DataFrame) -> DataFrame:
+    """Per normalised payment channel and raw status: deposits, amount and share of the channel's deposits.
+
+    Shows which channels leave payments pending or failed. The per-channel
+    totals come from a window over the small grouped result, not over the
+    ledger.
+    """
+    per = deposits.groupBy(channel_key(F.col("channel")).alias("channel_key"), "status").agg(
+        F.count(F.lit(1)).alias("deposits"), _sum0("amount").alias("amount")
+    )
+    total = F.sum("deposits").over(Window.partitionBy("channel_key"))
+    share = F.round(F.col("deposits").cast("decimal(38,6)") / total.cast("decimal(38,6)"), 4).cast("decimal(5,4)")
+    return per.select("channel_key", "status", "deposits", "amount", share.alias("share"))
