@@ -243,6 +243,38 @@ def scan_feed_json(spark: SparkSession, folder: str, glob: str = "*.json") -> Da
     return scan_json_payloads(_list_files(spark, folder, glob)).select("file", "position", "record")
 
 
+def _route_batches(batches):
+    """Decode workbook payloads; pass JSON payloads through for Spark to unwrap."""
+    out_schema = pa.schema(
+        [("file", pa.string()), ("decoder", pa.string()), ("position", pa.int64()), ("record", pa.string()),
+         ("error", pa.string()), ("content", pa.binary())]
+    )
+    for batch in batches:
+        out = {k: [] for k in out_schema.names}
+
+        def emit(file, decoder, position=None, record=None, error=None, content=None):
+            for k, v in zip(out_schema.names, (file, decoder, position, record, error, content)):
+                out[k].append(v)
+
+        for name, data, decoder in zip(
+            batch.column("file").to_pylist(), batch.column("content").to_pylist(), batch.column("decoder").to_pylist()
+        ):
+            if decoder == "json":
+                emit(name, "json", content=data)
+                continue
+            if decoder == "empty":
+                emit(name, "empty")
+                continue
+            decoded = next(_decode_feed_workbooks([pa.RecordBatch.from_pydict({"file": [name], "content": [data]})]))
+            errors = decoded.column("error").to_pylist()
+            if decoder == "fallback" and any(errors):
+                emit(name, "empty")
+                continue
+            for pos, rec, err in zip(decoded.column("position").to_pylist(), decoded.column("record").to_pylist(), errors):
+                emit(name, "workbook", pos, rec, err)
+        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+
+
 def route_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every landed export payload with the decoder its bytes call for.
 
@@ -251,6 +283,10 @@ def route_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     is empty. Anything else is JSON; a payload that is not JSON is tried as a
     workbook and is empty if that fails too. Returns ``(file, decoder,
     position, record, error)``.
+
+    Each file is read once: one ``mapInArrow`` pass decodes the workbooks and
+    hands JSON payloads on unchanged, and Spark's JSON reader unwraps those in
+    the same plan.
     """
     files = _list_files(spark, folder, None)
     magic = F.substring(F.col("content"), 1, 2) == F.lit(bytearray(b"PK"))
@@ -262,16 +298,16 @@ def route_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
         .when(is_json, F.lit("json"))
         .otherwise(F.lit("fallback"))
     )
-    routed = files.withColumn("decoder", route)
-    books = scan_feed_workbooks(routed.where(F.col("decoder") == "workbook")).withColumn("decoder", F.lit("workbook"))
-    fallback = scan_feed_workbooks(routed.where(F.col("decoder") == "fallback"))
-    fallback = fallback.where(F.col("error").isNull()).withColumn("decoder", F.lit("workbook"))
-    jsons = scan_json_payloads(routed.where(F.col("decoder") == "json")).withColumn("decoder", F.lit("json"))
-    cols = ["file", "decoder", "position", "record", "error"]
-    decoded = books.select(*cols).unionByName(fallback.select(*cols)).unionByName(jsons.select(*cols))
-    empty = routed.where(F.col("decoder").isin("empty", "fallback")).join(decoded.select("file").distinct(), "file", "left_anti")
-    empty = empty.select(
-        "file", F.lit("empty").alias("decoder"), F.lit(None).cast("bigint").alias("position"),
-        F.lit(None).cast("string").alias("record"), F.lit(None).cast("string").alias("error"),
+    ship(spark)
+    routed = files.select("file", "content", route.alias("decoder"))
+    schema = "file string, decoder string, position long, record string, error string, content binary"
+    decoded = routed.mapInArrow(_route_batches, schema)
+    elements = F.when(F.col("decoder") == "json", unwrap_json(F.col("content").cast("string")))
+    exploded = decoded.select("*", F.posexplode_outer(elements).alias("_pos", "_rec"))
+    return exploded.where((F.col("decoder") != "json") | F.col("_rec").isNotNull()).select(
+        "file",
+        "decoder",
+        F.when(F.col("decoder") == "json", (F.col("_pos") + 1).cast("bigint")).otherwise(F.col("position")).alias("position"),
+        F.when(F.col("decoder") == "json", F.col("_rec")).otherwise(F.col("record")).alias("record"),
+        "error",
     )
-    return decoded.unionByName(empty)
