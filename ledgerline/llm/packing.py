@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,8 +35,9 @@ END = 1
 SENTENCE_CUT = 2.0
 INNER_CUT = 8.0
 #: Tokens that are cut into sequences at a time.
-STREAM = 1 << 21
+STREAM = 1 << 18
 CACHED_WORDS = 1 << 20
+ENCODED = 1 << 13
 
 
 class WordTokens:
@@ -54,12 +56,14 @@ class WordTokens:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.encode().split() for t in texts]
-        new = list({w for words in split for w in words}.difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
+        new = set().union(*split)
+        if len(self.known) > CACHED_WORDS:
             self.known = {}
-            new = list({w for words in split for w in words})
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = [w for w in new if w not in self.known]
+        for at in range(0, len(new), ENCODED):
+            some = new[at : at + ENCODED]
+            encodings = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encodings, strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
