@@ -12,10 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import changes, dashboard, feeds, ledgers, members, models, referrals, reports, sheets, sync
+from .plans import changes, dashboard, feeds, ledgers, members, models, pipelines, referrals, reports, sheets, sync
 from .plans.members import MemberFilter
 from .schemas import MEMBER_TABLES
-from .tables import Tables
+from .tables import Tables, read_table, scratch_dir
 
 # Reporting clock of the stored data set: "now" for the inactivity and follow-up reports.
 AS_OF = dt.datetime(2024, 12, 31, 0, 0, 0)
@@ -283,33 +283,31 @@ def feed_rejects(spark, root) -> DataFrame:
     return feeds.feed_rejects(_t(spark, root).feed_records)
 
 
-def _sync(t: Tables, **kw) -> sync.SyncResult:
-    return sync.sync_feeds(t.feed_records, t.users, t.deposits, t.withdrawals, t.wallet_details, **kw)
+def _after(spark, root, run, table, **options) -> DataFrame:
+    """Run a pipeline into a fresh folder and read one of the tables that it wrote."""
+    folder = scratch_dir(spark, "tables")
+    run(spark, root, folder, **options)
+    return read_table(spark, folder, table)
 
 
 def sync_feeds(spark, root) -> DataFrame:
-    return _sync(_t(spark, root)).deposits
+    return _after(spark, root, pipelines.run_sync, "deposits")
 
 
 def upsert_users(spark, root) -> DataFrame:
-    return _sync(_t(spark, root)).users
+    return _after(spark, root, pipelines.run_sync, "users")
 
 
 def upsert_withdrawals(spark, root) -> DataFrame:
-    return _sync(_t(spark, root)).withdrawals
+    return _after(spark, root, pipelines.run_sync, "withdrawals")
 
 
 def upsert_wallet(spark, root) -> DataFrame:
-    return _sync(_t(spark, root)).wallet_details
+    return _after(spark, root, pipelines.run_sync, "wallet_details")
 
 
 def sync_feeds_overwrite(spark, root) -> DataFrame:
-    return _sync(
-        _t(spark, root),
-        merge_users=False,
-        ledger_policy=sync.OVERWRITE_LEDGER_POLICY,
-        wallet_policy=sync.OVERWRITE_WALLET_POLICY,
-    ).deposits
+    return _after(spark, root, pipelines.run_overwrite_sync, "deposits")
 
 
 def backfill_feed_window(spark, root) -> DataFrame:
@@ -319,7 +317,7 @@ def backfill_feed_window(spark, root) -> DataFrame:
 
 
 def sync_audit(spark, root) -> DataFrame:
-    return sync.sync_audit(_t(spark, root).feed_records)
+    return _after(spark, root, pipelines.run_sync, "sync_runs")
 
 
 def latest_sync_status(spark, root) -> DataFrame:
@@ -334,6 +332,10 @@ def late_feed_rows(spark, root) -> DataFrame:
     return sync.late_feed_rows(_t(spark, root).feed_records)
 
 
+def feed_run_gaps(spark, root) -> DataFrame:
+    return sync.feed_run_gaps(_t(spark, root).feed_records)
+
+
 def feed_duplicate_report(spark, root) -> DataFrame:
     return sync.feed_duplicate_report(_t(spark, root).feed_records)
 
@@ -365,31 +367,31 @@ def slice_member_rows(spark, root) -> DataFrame:
 
 
 def import_members(spark, root) -> DataFrame:
-    t = _t(spark, root)
-    return sheets.import_members(t.member_rows, _stored_members(t))["users"]
+    return _after(spark, root, pipelines.run_import, "users")
 
 
 # Member changes
 
 
+def _after_changes(spark, root, table, *ops) -> DataFrame:
+    export_dest = scratch_dir(spark, "export")
+    return _after(spark, root, pipelines.run_member_changes, table, export_dest=export_dest, ops=ops)
+
+
 def create_members(spark, root) -> DataFrame:
-    t = _t(spark, root)
-    return changes.create_members(t.member_changes, _stored_members(t))
+    return _after_changes(spark, root, "created_members", "create")
 
 
 def update_members(spark, root) -> DataFrame:
-    t = _t(spark, root)
-    return changes.apply_changes(t.member_changes, _stored_members(t), ops=("update",))[0]["users"]
+    return _after_changes(spark, root, "users", "update")
 
 
 def delete_members(spark, root) -> DataFrame:
-    t = _t(spark, root)
-    return changes.apply_changes(t.member_changes, _stored_members(t), ops=("delete",))[0]["users"]
+    return _after_changes(spark, root, "users", "delete")
 
 
 def apply_member_changes(spark, root) -> DataFrame:
-    t = _t(spark, root)
-    return changes.apply_changes(t.member_changes, _stored_members(t))[0]["users"]
+    return _after_changes(spark, root, "users", "create", "update", "delete")
 
 
 def member_change_rejects(spark, root) -> DataFrame:
@@ -426,7 +428,7 @@ def agent_downline_deposits(spark, root) -> DataFrame:
 
 def churn_propensity(spark, root) -> DataFrame:
     t = _t(spark, root)
-    return models.churn_propensity(t.users, t.user_financials, t.user_devices, t.deposits, t.withdrawals)
+    return models.churn_propensity(t.users, t.deposits, t.withdrawals)
 
 
 def deposit_forecast(spark, root) -> DataFrame:

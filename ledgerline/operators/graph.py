@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..tables import cut_lineage
 
 
-def chase(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chase(edges: DataFrame) -> DataFrame:
     """``(node, root, depth, anchor)`` for every node with a row.
 
     ``root`` is the first id up the chain whose parent is NULL or that has no
@@ -46,10 +46,8 @@ def chase(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     s = cut_lineage(s)
     pending = s.where(~F.col("done")).count()
-    rounds = 0
-    while pending and rounds < max_rounds:
+    while pending:
         s = cut_lineage(_jump(s))
-        rounds += 1
         left = s.where(~F.col("done")).count()
         if left == pending:
             break
@@ -119,7 +117,7 @@ def cycles(edges: DataFrame, chased: DataFrame) -> DataFrame:
     )
 
 
-def subtree_totals(forest: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def subtree_totals(forest: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per node: descendants ``count``, ``total`` of their values and ``height`` (deepest descendant).
 
     ``forest`` is ``(node, parent)`` with NULL parents at roots; ``nodes`` is
@@ -141,8 +139,8 @@ def subtree_totals(forest: DataFrame, nodes: DataFrame, max_rounds: int = 64) ->
     )
     state = cut_lineage(state)
     jumps = cut_lineage(links.select("node", "j"))
-    span, rounds = 1, 0
-    while rounds < max_rounds and jumps.take(1):
+    span = 1
+    while jumps.take(1):
         below = jumps.join(state, "node").groupBy("j").agg(
             F.sum("cnt").alias("dc"),
             F.sum("total").alias("dt"),
@@ -159,5 +157,4 @@ def subtree_totals(forest: DataFrame, nodes: DataFrame, max_rounds: int = 64) ->
         up = jumps.select(F.col("node").alias("u"), F.col("j").alias("uj"))
         jumps = cut_lineage(jumps.join(up, F.col("j") == F.col("u")).select("node", F.col("uj").alias("j")))
         span *= 2
-        rounds += 1
     return state

@@ -43,11 +43,9 @@ class MemberFilter:
 
 
 def like_pattern(search: str) -> str:
-    """``%search%`` for ILIKE: ``%`` and ``_`` stay wildcards; a stray backslash is dropped."""
-    cleaned = re.sub(r"\\(?![%_\\])", "", search)
-    if cleaned.endswith("\\") and not cleaned.endswith("\\\\"):
-        cleaned = cleaned[:-1]
-    return f"%{cleaned}%"
+    """``%search%`` for ILIKE: ``%`` and ``_`` stay wildcards; a backslash that escapes nothing is dropped."""
+    pairs = re.sub(r"(?s)\\(.?)", lambda pair: pair[0] if pair[1] in tuple("%_\\") else pair[1], search)
+    return f"%{pairs}%"
 
 
 def _on(v) -> bool:

@@ -24,7 +24,7 @@ HORIZON_DAYS = 30
 
 CHURN_FEATURES = [
     "dep_cnt_30", "dep_amt_30", "dep_cnt_90", "dep_amt_90", "days_since_deposit", "ever_deposited",
-    "wd_cnt_90", "wd_amt_90", "tenure_days", "balance",
+    "wd_cnt_90", "wd_amt_90", "tenure_days",
 ]
 
 
@@ -36,7 +36,7 @@ def _secs(a, b):
     return F.timestamp_diff("SECOND", a, b)
 
 
-def churn_features(users: DataFrame, fin: DataFrame, deposits: DataFrame, withdrawals: DataFrame, cutoff) -> DataFrame:
+def churn_features(users: DataFrame, deposits: DataFrame, withdrawals: DataFrame, cutoff) -> DataFrame:
     """Per active member signed up before ``cutoff``: ledger activity before it and the 30-day label.
 
     ``churned`` is 1 when the member makes no deposit in the 30 days from
@@ -63,7 +63,6 @@ def churn_features(users: DataFrame, fin: DataFrame, deposits: DataFrame, withdr
     out = (
         members.join(dep, "user_id", "left")
         .join(wd, "user_id", "left")
-        .join(fin.select("user_id", "balance"), "user_id", "left")
     )
     return out.select(
         "user_id",
@@ -71,43 +70,34 @@ def churn_features(users: DataFrame, fin: DataFrame, deposits: DataFrame, withdr
         F.coalesce(F.col("dep_amt_30"), F.lit(0)).cast("double").alias("dep_amt_30"),
         F.coalesce(F.col("dep_cnt_90"), F.lit(0)).cast("double").alias("dep_cnt_90"),
         F.coalesce(F.col("dep_amt_90"), F.lit(0)).cast("double").alias("dep_amt_90"),
-        F.least(F.coalesce(F.col("since") / DAY, F.lit(365.0)), F.lit(365.0)).cast("double").alias("days_since_deposit"),
+        F.coalesce(F.col("since") / DAY, F.lit(0)).cast("double").alias("days_since_deposit"),
         F.col("since").isNotNull().cast("double").alias("ever_deposited"),
         F.coalesce(F.col("wd_cnt_90"), F.lit(0)).cast("double").alias("wd_cnt_90"),
         F.coalesce(F.col("wd_amt_90"), F.lit(0)).cast("double").alias("wd_amt_90"),
         F.coalesce(_secs(F.col("create_time"), t) / DAY, F.lit(0)).cast("double").alias("tenure_days"),
-        F.coalesce(F.col("balance"), F.lit(0)).cast("double").alias("balance"),
         (F.coalesce(F.col("future"), F.lit(0)) == 0).cast("int").alias("churned"),
     )
 
 
-def churn_propensity(users: DataFrame, fin: DataFrame, devices: DataFrame, deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
+def churn_propensity(users: DataFrame, deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Probability that each active member makes no deposit in the 30 days after the cut-off.
 
     The cut-off is 30 days before the last ledger day, so the outcome is
     observed. A logistic regression is trained on the same features one
     horizon earlier (labels from the 30 days before the cut-off) and scores
     the members at the cut-off; ``churned`` is the observed outcome, kept for
-    held-out evaluation. ``last_active_time`` is only used when it precedes
-    the cut-off, so the score sees no future activity.
+    held-out evaluation. Features come from dated rows before the cut-off only:
+    balances and last activity are stored as they are today, which would tell
+    the outcome.
     """
     last_day = _last_ledger_day(deposits)
     cutoff = F.date_sub(last_day, HORIZON_DAYS).cast("timestamp_ntz")
     train_cut = F.date_sub(last_day, 2 * HORIZON_DAYS).cast("timestamp_ntz")
-    active = devices.select("user_id", "last_active_time")
-
-    def with_activity(df, t):
-        seen = F.when(F.col("last_active_time") < t, _secs(F.col("last_active_time"), t) / DAY)
-        return df.join(active, "user_id", "left").withColumn(
-            "days_since_active", F.least(F.coalesce(seen, F.lit(365.0)), F.lit(365.0)).cast("double")
-        ).drop("last_active_time")
-
-    train = with_activity(churn_features(users, fin, deposits, withdrawals, train_cut), train_cut)
-    score = with_activity(churn_features(users, fin, deposits, withdrawals, cutoff), cutoff)
-    features = CHURN_FEATURES + ["days_since_active"]
+    train = churn_features(users, deposits, withdrawals, train_cut)
+    score = churn_features(users, deposits, withdrawals, cutoff)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=features, outputCol="raw"),
+            VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(labelCol="churned", featuresCol="features", maxIter=50, regParam=0.01),
         ]
@@ -119,7 +109,7 @@ def churn_propensity(users: DataFrame, fin: DataFrame, devices: DataFrame, depos
         cutoff.alias("cutoff"),
         vector_to_array("probability")[1].alias("churn_probability"),
         "churned",
-        *features,
+        *CHURN_FEATURES,
     )
 
 
@@ -136,18 +126,18 @@ def _time_features(df: DataFrame, origin) -> DataFrame:
     )
 
 
-def deposit_forecast(deposits: DataFrame, horizon: int = 14, history_days: int = 120) -> DataFrame:
+def deposit_forecast(deposits: DataFrame, horizon: int = 14) -> DataFrame:
     """Daily deposit totals forecast for the ``horizon`` days after the ledger ends.
 
     A linear trend plus a day-of-week effect is fitted by least squares to
-    the last ``history_days`` days of the zero-filled daily series, and
+    the whole zero-filled daily series, and
     forecasts are clipped at zero. The series has one row per day, so the fit
     is small whatever the ledger's size.
     """
     series = daily_deposit_series(deposits)
     bounds = series.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     origin, last = bounds["lo"], bounds["hi"]
-    hist = _time_features(series.where(F.col("day") > F.date_sub(F.lit(last), history_days)), origin)
+    hist = _time_features(series, origin)
     future = series.sparkSession.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("day"))
     future = _time_features(future, origin)
     stages = [

@@ -59,12 +59,29 @@ def run_import(spark: SparkSession, root: str, out_root: str, start: int = 0, en
     return written
 
 
-def run_member_changes(spark: SparkSession, root: str, out_root: str, export_dest: str | None = None) -> dict[str, str]:
-    """Apply every change request, write the six tables and the rejects, and refresh the export once."""
+def run_overwrite_sync(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
+    """Merge the payment feeds so that the last record to arrive overwrites every column; users stay as they are."""
+    t = Tables(spark, root)
+    decoded = cut_lineage(decode_records(t.feed_records))
+    feed = lambda name: decoded.where(F.col("feed") == name)
+    new = {
+        "deposits": sync.upsert_ledger(t.deposits, feed("deposits"), sync.OVERWRITE_LEDGER_POLICY),
+        "withdrawals": sync.upsert_ledger(t.withdrawals, feed("withdrawals"), sync.OVERWRITE_LEDGER_POLICY),
+        "wallet_details": sync.upsert_wallet_table(t.wallet_details, feed("wallet"), sync.OVERWRITE_WALLET_POLICY),
+    }
+    return table_io.write_tables(new, out_root)
+
+
+def run_member_changes(
+    spark: SparkSession, root: str, out_root: str, export_dest: str | None = None, ops: tuple = ("create", "update", "delete")
+) -> dict[str, str]:
+    """Apply the change requests of the given kinds, write the six tables, the accepted creates and the
+    rejects, and refresh the export once."""
     t = Tables(spark, root)
     stored = {n: t[n] for n in MEMBER_TABLES}
-    new, decided = changes.apply_changes(t.member_changes, stored)
+    new, decided = changes.apply_changes(t.member_changes, stored, ops)
     new = dict(new)
+    new["created_members"] = changes.accepted_creates(decided)
     new["member_change_rejects"] = decided.where(F.col("reason").isNotNull()).select("change_id", "op", "user_id", "reason")
     written = table_io.write_tables(new, out_root)
     _copy_rest(t, written, out_root, LEDGER_TABLES)

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from .tables import scratch_dir
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def _package_zip() -> bytes:
@@ -37,7 +37,7 @@ def _package_zip() -> bytes:
 def ship_to_workers(spark: SparkSession) -> None:
     """Add this package to the session's Python workers, once per SparkContext."""
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED or os.environ.get("LEDGERLINE_INSTALLED_ON_WORKERS") == "1":
         return
     from .sources.workbooks import write_file

@@ -221,10 +221,12 @@ def unwrap_json(text: Column) -> Column:
     """
     trimmed = F.ltrim(text)
     obj = F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
+    parsed = F.try_parse_json(text)
     arr_text = None
     for key in ENVELOPE_KEYS:
         v = obj[key]
-        cond = F.ltrim(v).startswith("[")
+        # The JSON type tells an array from a text that starts with a bracket.
+        cond = F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant")).startswith("ARRAY")
         arr_text = F.when(cond, v) if arr_text is None else arr_text.when(cond, v)
     chosen = F.when(trimmed.startswith("["), text).otherwise(F.when(trimmed.startswith("{"), arr_text))
     return F.from_json(chosen, "array<string>", {"mode": "PERMISSIVE"})

@@ -26,8 +26,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     reader = spark.read
     if name not in SCHEMAS:
         return reader.parquet(table_path(root, name))
-    # A day-partitioned table also carries its partition column; keep the declared ones.
-    return reader.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(*SCHEMAS[name].names)
+    return reader.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 @dataclass

@@ -15,7 +15,7 @@ def tables(spark, sf_small):
 
 
 def test_churn_scores_rank_held_out_outcomes(tables):
-    scored = models.churn_propensity(tables.users, tables.user_financials, tables.user_devices, tables.deposits, tables.withdrawals)
+    scored = models.churn_propensity(tables.users, tables.deposits, tables.withdrawals)
     rows = scored.select("churn_probability", "churned").collect()
     assert rows and all(0.0 <= r[0] <= 1.0 for r in rows)
     pos = [r[0] for r in rows if r[1] == 1]
