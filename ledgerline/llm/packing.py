@@ -15,6 +15,7 @@ from the start of the newest block to each position.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from ..session import ship_to_workers
 from ..tables import read_table
@@ -44,11 +45,17 @@ class WordTokens:
     """Token ids of texts as little-endian 32-bit numbers, remembering each word's ids.
 
     The tokenizer drops white space and never joins words across it, so a text's
-    ids are its words' ids in a row.
+    ids are its words' ids in a row. Its normaliser (composed characters, lower
+    case) takes half the time, so words are spared it that are normal already or
+    just need lower-case ASCII.
     """
 
     def __init__(self, path: str):
+        # Spark runs one task per core; threads of the tokenizer's own would compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
         self.known: dict[bytes, bytes] = {}
         self.sentence_ends = np.array(
             [i for t, i in self.tokenizer.get_vocab().items() if (mark := t.removesuffix("</w>")) and not mark.strip(".!?…")], np.uint32
@@ -56,16 +63,26 @@ class WordTokens:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.encode().split() for t in texts]
-        new = set().union(*split)
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = [w for w in new if w not in self.known]
-        for at in range(0, len(new), ENCODED):
-            some = new[at : at + ENCODED]
-            encodings = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encodings, strict=True))
+        normal, others = [], []
+        for word in set().union(*split).difference(self.known):
+            text = word.decode()
+            lower = text.lower()
+            if text.isascii() or (lower == text and unicodedata.is_normalized("NFC", text)):
+                normal.append((word, lower))
+            else:
+                others.append((word, text))
+        self._encode(self.plain, normal)
+        self._encode(self.tokenizer, others)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _encode(self, tokenizer: Tokenizer, words: list[tuple[bytes, str]]) -> None:
+        for at in range(0, len(words), ENCODED):
+            some = words[at : at + ENCODED]
+            encodings = tokenizer.encode_batch_fast([text for _, text in some], add_special_tokens=False)
+            self.known.update((word, array("I", e.ids).tobytes()) for (word, _), e in zip(some, encodings, strict=True))
+
 
 @lru_cache(maxsize=2)
 def _word_tokens(path: str) -> WordTokens:
