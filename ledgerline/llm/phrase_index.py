@@ -51,7 +51,8 @@ def with_rarest_term(windows: DataFrame, docs: DataFrame, blocks: int) -> DataFr
     """
     placed = windows.select("*", F.posexplode("phrase").alias("offset", "term"))
     vocabulary = placed.select("term").distinct()
-    tokens = docs.select(F.explode(terms(F.col("text"))).alias("term"))
+    # Without "outer" Spark would filter on the array's size first, which takes every text apart twice.
+    tokens = docs.select(F.explode_outer(terms(F.col("text"))).alias("term"))
     counts = None
     for block in range(blocks):
         part = vocabulary.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)
@@ -73,7 +74,7 @@ def matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_rows:
     blocks = max(1, math.ceil(windows.count() * window / block_rows))
     windows = cut_lineage(with_rarest_term(windows, docs, blocks))
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), terms(F.col("text")).alias("words"))
-    postings = texts.select("*", F.posexplode("words").alias("position", "term"))
+    postings = texts.select("*", F.posexplode_outer("words").alias("position", "term"))
     start = F.col("position") - F.col("offset")
     length = F.size("phrase")
     inside = (start >= 0) & (start + length <= F.size("words"))
