@@ -96,7 +96,8 @@ def frequent_lines(docs: DataFrame, host: str, min_documents: int, min_share: fl
     held = held.select(
         "host", "hashes", smallest.alias("first"), F.array_min(F.array_remove("hashes", smallest)).alias("second")
     )
-    lines = held.select("host", "first", "second", F.explode("hashes").alias("line"))
+    # Without "outer" Spark would filter on the array's size first, which computes all hashes twice.
+    lines = held.select("host", "first", "second", F.explode_outer("hashes").alias("line")).where("line IS NOT NULL")
     other = F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     counts = (
         lines.select("host", "line", F.coalesce(other, F.lit(0)).alias("other"))
@@ -148,8 +149,8 @@ def judge(
         "doc_id",
         text_key(F.col("text")).alias("text_key"),
         F.col(host).alias("host"),
-        F.posexplode(_lines(F.coalesce("text", F.lit("")))).alias("position", "text"),
-    ).select("doc_id", "text_key", "host", "position", _line_hash(F.col("text")).alias("line"), F.char_length("text").alias("chars"))
+        F.posexplode_outer(_lines(F.coalesce("text", F.lit("")))).alias("position", "text"),
+    ).where("text IS NOT NULL").select("doc_id", "text_key", "host", "position", _line_hash(F.col("text")).alias("line"), F.char_length("text").alias("chars"))
     removed = (
         lines.join(frequent, null_safe(lines, frequent, "host") & (lines["line"] == frequent["line"]), "left_semi")
         .dropDuplicates(["doc_id", "text_key", "position"])
