@@ -110,17 +110,22 @@ def page_users(users, fin, agents, devices, f: MemberFilter, page: int = 1, page
     """One page of matches, newest sign-ups first (NULL first), then ``user_id``.
 
     Runs as a top-k with offset: each task keeps only ``page * page_size``
-    rows, so the cost grows with the page number, not with the table.
+    rows, so the cost grows with the page number, not with the table. The page
+    is picked with the satellites that a filter uses; the list's other columns
+    are then joined to its few rows.
     """
     if page < 1 or not 1 <= page_size <= 200:
         raise ValueError("page must be >= 1 and page_size between 1 and 200")
     offset = (page - 1) * page_size
-    ordered = search_users(users, fin, agents, devices, f).orderBy(
-        F.col("create_time").desc_nulls_first(), F.col("user_id")
-    )
-    rows = ordered.offset(offset).limit(page_size)
-    pos = F.row_number().over(Window.orderBy(F.col("create_time").desc_nulls_first(), F.col("user_id"))) + offset
-    return rows.select(pos.cast("bigint").alias("position"), *LIST_COLUMNS)
+    newest = F.col("create_time").desc_nulls_first(), F.col("user_id")
+    preds, needs = _predicates(f)
+    matching = _joined(users, fin, agents, devices, needs, full=False)
+    if preds:
+        matching = matching.where(reduce(lambda a, b: a & b, preds))
+    rows = matching.select(*users.columns).orderBy(*newest).offset(offset).limit(page_size)
+    pos = F.row_number().over(Window.orderBy(*newest)) + offset
+    rows = rows.select(pos.cast("bigint").alias("position"), "*")
+    return _joined(rows, fin, agents, devices, set(), full=True).select("position", *LIST_COLUMNS)
 
 
 def member_wide(users, fin, agents, devices, im, followup) -> DataFrame:

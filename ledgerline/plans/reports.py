@@ -154,14 +154,19 @@ def city_financials(users: DataFrame, fin: DataFrame, limit: int = 20) -> DataFr
 
 
 def zero_deposit_users(users: DataFrame, fin: DataFrame, devices: DataFrame, limit: int = 100) -> DataFrame:
-    """The newest real members with a financial row but zero lifetime deposits (NULL sign-up first)."""
+    """The newest real members with a financial row but zero lifetime deposits (NULL sign-up first).
+
+    Devices only add a column, so they are joined to the rows that made the list.
+    """
+    newest = F.col("create_time").desc_nulls_first(), F.col("user_id")
     return (
         users.where(F.col("is_test") == 0)
         .select(*WHO, "reg_channel", "create_time")
         .join(fin.where(F.col("total_deposits") == 0).select("user_id"), "user_id")
-        .join(devices.select("user_id", "last_active_time"), "user_id", "left")
-        .orderBy(F.col("create_time").desc_nulls_first(), F.col("user_id"))
+        .orderBy(*newest)
         .limit(limit)
+        .join(devices.select("user_id", "last_active_time"), "user_id", "left")
+        .orderBy(*newest)
     )
 
 

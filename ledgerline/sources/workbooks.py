@@ -283,7 +283,8 @@ def route_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     ``PK`` magic bytes or a spreadsheet file type mean a workbook, and a
     workbook that fails to decode is an error row. A payload under two bytes
     is empty. Anything else is JSON; a payload that is not JSON is tried as a
-    workbook and is empty if that fails too. Returns ``(file, decoder,
+    workbook and is empty if that fails too. JSON without records, such as an
+    error message, leaves one row that says so. Returns ``(file, decoder,
     position, record, error)``.
 
     Each file is read once: one ``mapInArrow`` pass decodes the workbooks and
@@ -306,10 +307,10 @@ def route_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     decoded = routed.mapInArrow(_route_batches, schema)
     elements = F.when(F.col("decoder") == "json", unwrap_json(F.col("content").cast("string")))
     exploded = decoded.select("*", F.posexplode_outer(elements).alias("_pos", "_rec"))
-    return exploded.where((F.col("decoder") != "json") | F.col("_rec").isNotNull()).select(
+    return exploded.select(
         "file",
         "decoder",
         F.when(F.col("decoder") == "json", (F.col("_pos") + 1).cast("bigint")).otherwise(F.col("position")).alias("position"),
         F.when(F.col("decoder") == "json", F.col("_rec")).otherwise(F.col("record")).alias("record"),
-        "error",
+        F.when((F.col("decoder") == "json") & F.col("_pos").isNull(), F.lit("no records")).otherwise(F.col("error")).alias("error"),
     )
