@@ -69,7 +69,9 @@ class WordTokens:
         for word in set().union(*split).difference(self.known):
             text = word.decode()
             lower = text.lower()
-            if text.isascii() or (lower == text and unicodedata.is_normalized("NFC", text)):
+            # Lower-casing first could turn a word into one of the tokenizer's markers, such as <|endoftext|>.
+            marker = "<|" in text
+            if not marker and (text.isascii() or (lower == text and unicodedata.is_normalized("NFC", text))):
                 normal.append((word, lower))
             else:
                 others.append((word, text))

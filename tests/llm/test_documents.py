@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
-from ledgerline.llm import line_rules, near_copies, personal_data, phrase_index, shards
+from ledgerline.llm import line_rules, near_copies, packing, personal_data, phrase_index, shards
 
 STORY = "the quick brown fox jumps over the lazy dog while seven green birds sing in old trees near a river"
 # All texts, numbers and addresses are made up for these tests.
@@ -136,3 +138,11 @@ def test_empty_tables(docs, spark):
         phrase_index.contamination(docs, items.limit(0)).where("contaminated"), near_copies.one_of_each(none), shards.assign(none),
     ):
         assert result.count() == 0
+
+
+def test_word_by_word_ids_equal_the_ids_of_the_whole_text():
+    # Made-up words: composed and separate accents, letters without a composed capital, markers in both cases.
+    text = "The DON'T we'll 123 a&&b É E\u0301 H\u0331x J\u030c ΟΔΟΣ İx Straße ẞ \u212a A\u3000B \x1cc <|ENDOFTEXT|> x<|endoftext|>y"
+    path = packing.default_tokenizer()
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing.WordTokens(path)([text])[0], "<u4").tolist() == whole
