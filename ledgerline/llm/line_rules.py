@@ -6,10 +6,8 @@ the lines are counted by the number of distinct documents that hold them, and
 lines above a limit count as removed. A document that keeps too little after
 that is depleted and rejected.
 
-Copies of one document must not make its own lines look like furniture. A
-document therefore counts for a line by its smallest *other* line hash: copies
-and near copies share it and count once, while a notice under different
-articles meets a new one in each.
+Copies of one document must not make its own lines look like furniture, so
+equal texts of a host are reduced to one before its lines are counted.
 
 Everything runs on DataFrame functions. Texts are read in place; only line
 hashes and counts are shuffled, and they are combined before the shuffle, so a
@@ -91,17 +89,11 @@ def _repeated_words(windows: Column) -> Column:
 def frequent_lines(docs: DataFrame, host: str, min_documents: int, min_share: float) -> DataFrame:
     """``(host, line)`` hashes of lines held by over ``min_documents`` distinct documents
     and over ``min_share`` of all documents of their host."""
-    held = _line_hashes(docs, host)
-    smallest = F.array_min("hashes")
-    held = held.select(
-        "host", "hashes", smallest.alias("first"), F.array_min(F.array_remove("hashes", smallest)).alias("second")
-    )
+    texts = _line_hashes(docs, host).distinct()
     # Without "outer" Spark would filter on the array's size first, which computes all hashes twice.
-    lines = held.select("host", "first", "second", F.explode_outer("hashes").alias("line")).where("line IS NOT NULL")
-    other = F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     counts = (
-        lines.select("host", "line", F.coalesce(other, F.lit(0)).alias("other"))
-        .distinct()
+        texts.select("host", F.explode_outer("hashes").alias("line"))
+        .where("line IS NOT NULL")
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > min_documents)
@@ -115,9 +107,8 @@ def frequent_lines(docs: DataFrame, host: str, min_documents: int, min_share: fl
 
 
 def _line_hashes(docs: DataFrame, host: str) -> DataFrame:
-    """Per document its key, its host and the distinct hashes of its normalised lines."""
+    """Per document its host, the key of its text and the distinct hashes of its normalised lines."""
     return docs.select(
-        "doc_id",
         text_key(F.col("text")).alias("text_key"),
         F.col(host).alias("host"),
         F.array_distinct(F.transform(_lines(F.coalesce("text", F.lit(""))), _line_hash)).alias("hashes"),

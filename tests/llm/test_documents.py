@@ -61,6 +61,13 @@ def test_frequent_lines_reject_only_depleted_documents(spark):
     assert [r.doc_id for r in found.where("NOT kept").collect()] == [99]
 
 
+def test_lines_that_always_stand_together_are_frequent(spark):
+    menu = "\n".join(f"menu entry {chr(97 + i)} leads to another part of the site" for i in range(20))
+    rows = [(i, f"{menu}\nown words {chr(97 + i)}", "h") for i in range(26)]
+    found = line_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    assert found.where("NOT base_failed AND kept").count() == 0 and found.where("removed_chars > 0").count() == 26
+
+
 def test_personal_data(docs):
     found = {r.doc_id: r for r in personal_data.find(docs).collect()}
     values = {k: [s.value for s in found[8][k]] for k in personal_data.KINDS}
