@@ -86,23 +86,17 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < n, covered).otherwise(F.lit(0).cast("bigint"))
 
 
-def frequent_lines(docs: DataFrame, host: str, min_documents: int, min_share: float) -> DataFrame:
-    """``(host, line)`` hashes of lines held by over ``min_documents`` distinct documents
-    and over ``min_share`` of all documents of their host."""
+def frequent_lines(docs: DataFrame, host: str, min_documents: int) -> DataFrame:
+    """``(host, line)`` hashes of lines held by over ``min_documents`` distinct documents, however large their host is."""
     texts = _line_hashes(docs, host).distinct()
     # Without "outer" Spark would filter on the array's size first, which computes all hashes twice.
-    counts = (
+    return (
         texts.select("host", F.explode_outer("hashes").alias("line"))
         .where("line IS NOT NULL")
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > min_documents)
-    )
-    hosts = docs.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("n_documents"))
-    return (
-        counts.join(hosts, null_safe(counts, hosts, "host"))
-        .where(F.col("n") > min_share * F.col("n_documents"))
-        .select(counts["host"], "line")
+        .select("host", "line")
     )
 
 
@@ -124,7 +118,6 @@ def judge(
     docs: DataFrame,
     host: str = "source",
     min_documents: int = 10,
-    min_share: float = 0.01,
     min_left: float = 0.2,
 ) -> DataFrame:
     """One row per document with its text statistics and the verdict ``kept``.
@@ -135,7 +128,7 @@ def judge(
     host of its own. Repeated rows get the same verdict each; an empty table
     gives an empty result. ``text_key`` with ``doc_id`` identifies the text.
     """
-    frequent = frequent_lines(docs, host, min_documents, min_share)
+    frequent = frequent_lines(docs, host, min_documents)
     lines = docs.select(
         "doc_id",
         text_key(F.col("text")).alias("text_key"),

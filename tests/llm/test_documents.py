@@ -68,6 +68,13 @@ def test_lines_that_always_stand_together_are_frequent(spark):
     assert found.where("NOT base_failed AND kept").count() == 0 and found.where("removed_chars > 0").count() == 26
 
 
+def test_frequent_lines_do_not_depend_on_the_size_of_the_host(spark):
+    notice = "this notice stands under a few articles of a very large site and says nothing"
+    rows = [(i, f"{notice}\n{i:c}", "h") for i in range(97, 112)] + [(1000 + i, f"{STORY} article {i}", "h") for i in range(2000)]
+    found = line_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    assert found.where("doc_id < 1000 AND NOT kept").count() == 15
+
+
 def test_personal_data(docs):
     found = {r.doc_id: r for r in personal_data.find(docs).collect()}
     values = {k: [s.value for s in found[8][k]] for k in personal_data.KINDS}
