@@ -124,8 +124,9 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``(doc_id, text_key, fingerprint, component_id)`` for every document.
+    """``(doc_id, text_key, fingerprint, root, component_id)`` for every document.
 
+    ``root`` is the smallest fingerprint of the group and is never null.
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document
     itself included; it is null only where no document of the group has an id.
     Null and empty texts share the fingerprint 0 and are linked like any other.
@@ -137,15 +138,15 @@ def group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = rooted.join(ids, "root").select("fingerprint", "component_id")
-    return found.join(members, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    members = rooted.join(ids, "root").select("fingerprint", "root", "component_id")
+    return found.join(members, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with one document of each group of near-copies, the one with the smallest id."""
+    """``docs`` with one document of each group of near-copies, the one with the smallest id, if any has one."""
     groups = group(docs, shingle)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("kept")
-    kept = groups.groupBy("component_id").agg(first).select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
+    kept = groups.groupBy("root").agg(first).select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id"), text_key(F.col("text")).alias("text_key"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")

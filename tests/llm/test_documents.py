@@ -122,6 +122,12 @@ def test_links_connect_all_values_within_two_bits(spark):
     assert root == want
 
 
+def test_different_texts_without_ids_all_stay(spark):
+    texts = [STORY, STORY, "an entirely different text about ships and harbours", "a third one, on bread and butter"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id bigint, text string")
+    assert sorted(r.text for r in near_copies.one_of_each(docs).collect()) == sorted(set(texts))
+
+
 def test_near_copies_keep_one(docs):
     groups = {(r.doc_id, r.component_id) for r in near_copies.group(docs).collect()}
     assert {(1, 1), (2, 1), (4, 4), (5, 4), (6, 4), (7, 7), (None, None)} <= groups
