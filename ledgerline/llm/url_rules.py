@@ -4,8 +4,14 @@ The listed rules settle the URLs they fit. They also label them: FP-growth
 mines which combinations of URL tokens (host labels and path parts) go with
 blocked URLs, and combinations with enough support and confidence then judge
 the URLs that no listed rule fits. Tokens that the listed rules consist of are
-left out: they decide the labels, so they would only say what was listed. The mined rules are looked up by their
-rarest token, an inverted index over the rules, so a URL meets few of them.
+left out: they decide the labels, so they would only say what was listed.
+
+Listed rules mostly go by top-level domain and language, so any token that is
+common there looks blocked. A combination must therefore be blocked clearly more
+often than other URLs of the same domain and language.
+
+The mined rules are looked up by their rarest token, an inverted index over the
+rules, so a URL meets few of them.
 """
 
 from __future__ import annotations
@@ -46,13 +52,23 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, parts))
 
 
-def mine(labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min_confidence: float = 0.8) -> DataFrame:
+def place(host: Column, path: Column) -> Column:
+    """``struct(domain, language)``: the top-level domain, and the first path part if it has two letters."""
+    return F.struct(
+        F.regexp_extract(host, r"[^.]*$", 0).alias("domain"), F.regexp_extract(F.lower(path), r"^/([a-z]{2})(?:/|$)", 1).alias("language")
+    )
+
+
+def mine(
+    labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min_confidence: float = 0.8, min_gain: float = 0.1
+) -> DataFrame:
     """``(tokens, confidence)`` of token combinations that go with blocked URLs.
 
     A combination counts from a share ``min_support`` of the URLs and at least
-    ``min_urls`` of them.
+    ``min_urls`` of them, if its share of blocked URLs is at least ``min_gain``
+    above that of other URLs in the same places.
 
-    ``labelled`` has ``tokens`` and ``verdict``. A combination is left out when
+    ``labelled`` has ``tokens``, ``place`` and ``verdict``. A combination is left out when
     one of its tokens alone already qualifies.
     """
     items = F.when(F.col("verdict") == "block", F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
@@ -61,16 +77,30 @@ def mine(labelled: DataFrame, min_support: float = 0.005, min_urls: int = 5, min
     rules = cut_lineage(
         model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(F.col("antecedent").alias("tokens"), "confidence")
     )
+    rules = cut_lineage(rules.join(_gains(labelled, rules).where(F.col("gain") >= min_gain), "tokens", "left_semi"))
     single = rules.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"))
     longer = rules.where(F.size("tokens") > 1)
     covered = longer.select("tokens", F.explode("tokens").alias("token")).join(single, "token", "left_semi").select("tokens")
     return rules.join(covered, "tokens", "left_anti")
 
 
-def match(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct ``(page_id, url)`` of the URLs whose tokens hold all tokens of a rule."""
+def _gains(labelled: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(tokens, gain)``: how far the blocked share of a rule's URLs is above that of the other URLs in the same places.
+
+    One blocked and one allowed URL are added to the others, so that a few of them prove little.
+    """
+    blocked = F.count(F.when(F.col("verdict") == "block", 1))
+    places = labelled.groupBy("place").agg(F.count(F.lit(1)).alias("all_urls"), blocked.alias("all_blocked"))
+    held = fitting(labelled, rules).groupBy("needed", "place").agg(F.count(F.lit(1)).alias("urls"), blocked.alias("blocked"))
+    others = (F.col("all_blocked") - F.col("blocked") + 1) / (F.col("all_urls") - F.col("urls") + 2)
+    gain = F.sum(F.col("blocked") - F.col("urls") * others) / F.sum("urls")
+    return held.join(places, "place").groupBy(F.col("needed").alias("tokens")).agg(gain.alias("gain"))
+
+
+def fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows of ``urls`` once for each rule whose tokens they all hold; ``needed`` has the rule's tokens."""
     used = rules.select("tokens", F.explode("tokens").alias("token"))
-    tokens = urls.select("page_id", "url", "tokens", F.explode("tokens").alias("token"))
+    tokens = urls.select("*", F.explode("tokens").alias("token"))
     counts = tokens.join(used.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     index = (
         used.join(counts, "token")
@@ -78,12 +108,12 @@ def match(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("n", "token"))["token"].alias("token"))
         .select(F.col("tokens").alias("needed"), "token")
     )
-    return (
-        tokens.join(index, "token")
-        .where(F.size(F.array_except("needed", "tokens")) == 0)
-        .select("page_id", "url")
-        .distinct()
-    )
+    return tokens.join(index, "token").where(F.size(F.array_except("needed", "tokens")) == 0)
+
+
+def match(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct ``(page_id, url)`` of the URLs whose tokens hold all tokens of a rule."""
+    return fitting(urls.select("page_id", "url", "tokens"), rules).select("page_id", "url").distinct()
 
 
 def judge(pages: DataFrame, rules: tuple = LISTED) -> DataFrame:
@@ -97,8 +127,11 @@ def judge(pages: DataFrame, rules: tuple = LISTED) -> DataFrame:
     urls = pages.select("page_id", "url").withColumns({"host": host, "path": path})
     urls = urls.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
     named = F.flatten(F.array(*(url_tokens(F.lit(h), F.lit(p)) for _, h, p in rules)))
-    urls = urls.withColumn("tokens", F.array_except(url_tokens(F.col("host"), F.col("path")), named))
-    labelled = urls.where("listed IS NOT NULL").select("tokens", "listed.verdict")
+    urls = urls.withColumn("place", place(F.col("host"), F.col("path")))
+    placed = F.array(F.concat(F.lit("host:"), "place.domain"), F.concat(F.lit("path:"), "place.language"))
+    tokens = F.array_except(url_tokens(F.col("host"), F.col("path")), F.concat(named, placed))
+    urls = urls.withColumn("tokens", tokens)
+    labelled = urls.where("listed IS NOT NULL").select("tokens", "place", "listed.verdict")
     unknown = urls.where("listed IS NULL")
     blocked = match(unknown, mine(labelled)).select(F.col("page_id").alias("blocked_id"), F.col("url").alias("blocked_url"))
     same = F.col("page_id").eqNullSafe(F.col("blocked_id")) & (F.col("url") == F.col("blocked_url"))

@@ -81,6 +81,13 @@ def test_url_rules(spark):
     assert found[200].verdict == "block" and found[201].verdict == "allow"
 
 
+def test_tokens_common_under_a_blocked_domain_do_not_block(spark):
+    urls = [(i, f"http://{'blog' if i % 2 else 'shop'}.site{i}.net/es/{i}") for i in range(60)]
+    urls += [(100, "http://other.com/es/1"), (101, "http://blog.other.com/en/1")]
+    found = url_rules.judge(spark.createDataFrame(urls, "page_id bigint, url string"))
+    assert {r.page_id for r in found.where("verdict = 'allow'").collect()} == {100, 101}
+
+
 @pytest.mark.parametrize(("n", "length"), [(0, 16), (3, 16), (40, 16), (75, 16), (120, 32), (500, 64)])
 def test_cuts_cost_least(n, length):
     price = np.random.default_rng(n).integers(0, 9, n + 1).astype(float)
