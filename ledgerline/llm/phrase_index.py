@@ -3,8 +3,8 @@
 A test item is cut into windows of consecutive words. The index holds postings
 ``(term, document, position)`` of the training words that can settle a window:
 its rarest word in the corpus. Each posting is intersected with the rest of the
-window at offset-adjusted positions, so an exact phrase needs one lookup, and a
-loose match (most of the window's words close together in any order) one more.
+window at offset-adjusted positions, so an exact phrase needs one lookup.
+Passages with reordered or inserted words are not found.
 
 The windows are the fixed side of the search and the documents the large one.
 Windows are broadcast in blocks of a fixed number of rows, so any number of
