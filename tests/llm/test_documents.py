@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import line_rules, near_copies, packing, personal_data, phrase_index, shards
@@ -87,6 +88,19 @@ def test_personal_data(docs):
     assert texts[8] == "mail [EMAIL][EMAIL] or [IP].5 and 300.1.1.1, card [CARD], call [PHONE]..."
 
 
+def test_candidates_behind_a_threshold_reach_it(spark):
+    class Constant(personal_data.Selector):
+        def __init__(self):
+            self.thresholds = {}
+
+        def probability(self, f):
+            return F.lit(0.966)
+
+    model = Constant()
+    model._calibrate(spark.createDataFrame([(0.0, 1)] * 5, "kind double, label int"))
+    assert list(model.thresholds.values()) == [0.96]
+
+
 def test_benchmark_contamination(spark, docs):
     items = [("a", STORY), ("b", "SEVEN green birds"), ("c", None), ("d", "never seen anywhere"), ("a", STORY)]
     found = phrase_index.contamination(docs, spark.createDataFrame(items, "item_id string, text string"))
