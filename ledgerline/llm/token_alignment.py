@@ -19,7 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ..session import ship_to_workers
-from ..tables import cut_lineage, read_table
+from ..tables import cut_lineage, read_table, scratch_dir
 
 #: How byte-level vocabularies split text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_END = re.compile(r"(?<=\S) ")
+WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 #: Python counts these as white space, the tokenizers' patterns don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CACHED_WORDS = 1 << 19
@@ -50,12 +50,13 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Aligned(NamedTuple):
-    """A word's groups as text, its links as pairs of 32-bit ids, and how many tokens it has on the left."""
+#: A word's groups as text, its links as pairs of 32-bit ids, and how many tokens it has on the left.
+Aligned = tuple[str, bytes, int]
 
-    groups: str
-    links: bytes
-    left: int
+
+def _numbers(size: int, *ends: str) -> np.ndarray:
+    """Every id as text, once with each of the given characters after it."""
+    return np.array([[f"{i}{end}" for i in range(size)] for end in ends], object)
 
 
 class Aligner:
@@ -68,57 +69,68 @@ class Aligner:
         special = {t["content"] for t in content["added_tokens"]}
         ranks = {bytes(map(letters.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
         self.left = tiktoken.Encoding("left", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.left_bytes = {i: b for b, i in ranks.items()}
+        size = max(ranks.values()) + 1
+        self.left_lengths = np.zeros(size, np.int64)
+        self.left_lengths[[*ranks.values()]] = [*map(len, ranks)]
+        self.left_texts = _numbers(size, ",", "|")
         self.right = SentencePieceProcessor(model_file=right)
         size = self.right.get_piece_size()
         pieces = [self.right.id_to_piece(i) for i in range(size)]
         byte = [self.right.is_byte(i) for i in range(size)]
-        self.right_bytes = [bytes([int(p[1:-1], 16)]) if b else p.replace("▁", " ").encode() for p, b in zip(pieces, byte, strict=True)]
+        contents = [bytes([int(p[1:-1], 16)]) if b else p.replace("▁", " ").encode() for p, b in zip(pieces, byte, strict=True)]
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError(f"{right} has pieces that go on after a space, so words can't be encoded on their own")
-        by_bytes = {b: i for i, b in reversed([*enumerate(self.right_bytes)]) if not self.right.is_control(i)}
+        self.right_bytes = contents
+        self.right_lengths = np.array([*map(len, contents)])
+        self.right_texts = _numbers(size, ",", ";", "\n")
+        by_bytes = {b: i for i, b in reversed([*enumerate(contents)]) if not self.right.is_control(i)}
         #: For each left id the right id with the same bytes, or -1.
         self.partner = np.full(max(ranks.values()) + 1, -1, np.int64)
         for token, i in ranks.items():
             self.partner[i] = by_bytes.get(token, -1)
         self.known: dict[str, Aligned | None] = {}
 
-    def _align(self, word: str, right: list[int]) -> Aligned | None:
-        """Groups and links of one word after a space; None if its tokens don't give back its bytes."""
-        text = f" {word}"
-        left = self.left.encode_ordinary(text)
-        mine, theirs = [self.left_bytes[i] for i in left], [self.right_bytes[i] for i in right]
-        whole = text.encode()
-        if b"".join(mine) != whole or b"".join(theirs) != whole:
-            return None
-        if len(left) == len(right) == 1:
-            return Aligned(f"{left[0]}|{right[0]}", np.array([left[0], right[0]], "<u4").tobytes(), 1)
-        groups, links = [], []
-        i = j = first_i = first_j = 0
-        end_i, end_j = len(mine[0]), len(theirs[0])
-        while True:
-            links += left[i], right[j]
-            both = end_i == end_j
-            if both:
-                groups.append(f"{','.join(map(str, left[first_i : i + 1]))}|{','.join(map(str, right[first_j : j + 1]))}")
-                if i + 1 == len(left):
-                    return Aligned(";".join(groups), np.array(links, "<u4").tobytes(), len(left))
-                first_i, first_j = i + 1, j + 1
-            next_i, next_j = both or end_i < end_j, both or end_j < end_i
-            if next_i:
-                i += 1
-                end_i += len(mine[i])
-            if next_j:
-                j += 1
-                end_j += len(theirs[j])
+    def _align(self, words: list[str]) -> list[Aligned | None]:
+        """Each word's groups and links, as it stands after a space; None if its tokens don't give back its bytes."""
+        joined = " ".join(words)
+        whole = f" {joined}".encode()
+        left = np.array(self.left.encode_ordinary(f" {joined}"))
+        right = np.array([*chain.from_iterable(self.right.encode(words, num_threads=1))])
+        if b"".join([self.right_bytes[i] for i in right]) != whole:
+            return [None] if len(words) == 1 else [self._align([w])[0] for w in words]
+        # Marks on the bytes: 1 and 2 where a token ends on either side, 4 where a word ends.
+        marks = np.zeros(len(whole) + 1, np.uint8)
+        left_ends, right_ends = self.left_lengths[left].cumsum(), self.right_lengths[right].cumsum()
+        marks[left_ends] += 1
+        marks[right_ends] += 2
+        marks[np.cumsum([len(w.encode()) + 1 for w in words])] += 4
+        # Between two marks lies the overlap of one linked pair.
+        kinds = marks[np.flatnonzero(marks)]
+        on_left, on_right = kinds & 1, kinds >> 1 & 1
+        links = np.stack((left[on_left.cumsum() - on_left], right[on_right.cumsum() - on_right]), axis=1).astype("<u4").tobytes()
+        link_ends = (8 * (np.flatnonzero(kinds & 4) + 1)).tolist()
+        # A group's left ids come before its right ids.
+        left_kinds, right_kinds = marks[left_ends], marks[right_ends]
+        left_closes, right_closes = left_kinds >> 1 & 1, right_kinds & 1
+        left_before, right_before = (np.append(0, np.flatnonzero(x) + 1) for x in (left_closes, right_closes))
+        texts = np.empty(len(left) + len(right), object)
+        texts[np.arange(len(left)) + right_before[left_closes.cumsum() - left_closes]] = self.left_texts[left_closes, left]
+        texts[np.arange(len(right)) + left_before[right_closes.cumsum() - right_closes + 1]] = self.right_texts[right_closes + (right_kinds >> 2), right]
+        groups = "".join(texts.tolist()).split("\n")
+        tokens = np.diff(np.flatnonzero(left_kinds & 4), prepend=-1).tolist()
+        return [*zip(groups, [links[a:b] for a, b in zip([0, *link_ends], link_ends)], tokens)]
 
     def __call__(self, texts: list[str | None]) -> list[list[Aligned | None]]:
         """The aligned words of each text; no words for a null or empty text."""
         split = [[] if not t else [t] if SEPARATORS.search(t) else WORD_END.split(t) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = [*set().union(*split).difference(self.known)]
-        self.known.update((w, self._align(w, ids)) for w, ids in zip(new, self.right.encode(new, num_threads=1), strict=True))
+        new = set().union(*split).difference(self.known)
+        # White space at a word's end would join the space before the next word.
+        alone = {w for w in new if w[-1].isspace() or "▁" in w or SEPARATORS.search(w)}
+        for words in [*([w] for w in alone), [*(new - alone)]]:
+            if words:
+                self.known.update(zip(words, self._align(words), strict=True))
         return [[*map(self.known.__getitem__, words)] for words in split]
 
 
@@ -127,43 +139,69 @@ def _aligner(left: str, right: str) -> Aligner:
     return Aligner(left, right)
 
 
-def _links(words: list[Aligned]) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.frombuffer(b"".join([w.links for w in words]), "<u4").astype(np.int64)
-    return pairs[::2], pairs[1::2]
+COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+
+
+def aligned_texts(docs: DataFrame, left: str, right: str, with_groups: bool) -> DataFrame:
+    """Each document's groups and links; ``same`` has the left ids of regular links, ``a`` and ``b`` the other pairs."""
+    texts = ["groups_sha256", "groups"] if with_groups else ["groups_sha256"]
+    columns = ["doc_id", *COUNTS, *texts, "same", "a", "b"]
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        aligner = _aligner(left, right)
+        for batch in batches:
+            rows = []
+            for doc_id, words in zip(batch["doc_id"], aligner(batch["text"].tolist()), strict=True):
+                if not words or None in words:
+                    rows.append((doc_id, 0, 0, 0, 0, *[""] * len(texts), [], [], []))
+                    continue
+                parts, links, tokens = zip(*words)
+                groups, n_a = ";".join(parts), sum(tokens)
+                a, b = np.frombuffer(b"".join(links), "<i4").reshape(-1, 2).T
+                regular = aligner.partner[a] == b
+                n_groups = groups.count("|")
+                found = [hashlib.sha256(groups.encode()).hexdigest(), groups][: len(texts)]
+                rows.append((doc_id, n_a, len(a) + n_groups - n_a, n_groups, len(a), *found, a[regular], a[~regular], b[~regular]))
+            yield pd.DataFrame(rows, columns=columns)
+
+    types = {"doc_id": "string", **dict.fromkeys(COUNTS, "bigint"), **dict.fromkeys(texts, "string")}
+    schema = ", ".join(f"{c} {types.get(c, 'array<int>')}" for c in columns)
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, schema)
+
+
+def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a.astype(np.int64) << 32 | b
 
 
-def pair_counts(texts: DataFrame, left: str, right: str) -> DataFrame:
+def pair_counts(aligned: DataFrame, left: str, right: str) -> DataFrame:
     """For each linked pair ``(a, b)`` the number of ``docs`` that hold it.
 
     ``regular`` pairs have the same bytes; ``leads`` tells that no other pair of ``a`` is in more documents.
     """
-    ship_to_workers(texts.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = _aligner(left, right)
-        same = np.zeros(len(aligner.partner), np.int64)
+        partner = _aligner(left, right).partner
+        docs = np.zeros(len(partner), np.int64)
         waiting, size = [], 0
 
         def irregular() -> pd.DataFrame:
-            pairs, docs = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
-            return pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "regular": False, "docs": docs})
+            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
+            return pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "regular": False, "docs": n})
 
         for batch in batches:
-            for words in aligner(batch["text"].tolist()):
-                if words and None not in words:
-                    a, b = _links(words)
-                    regular = aligner.partner[a] == b
-                    same[np.unique(a[regular])] += 1
-                    waiting.append(np.unique(a[~regular] << 32 | b[~regular]))
-                    size += len(waiting[-1])
+            for same, a, b in zip(batch["same"], batch["a"], batch["b"]):
+                docs[same] += 1  # once for each id, however often it is listed
+                pairs = np.sort(_pairs(a, b))
+                waiting.append(pairs[np.diff(pairs, prepend=-1) > 0])
+                size += len(waiting[-1])
             if size > WAITING:
                 yield irregular()
                 waiting, size = [], 0
         yield irregular()
-        ids = np.flatnonzero(same)
-        yield pd.DataFrame({"a": ids, "b": aligner.partner[ids], "regular": True, "docs": same[ids]})
+        ids = np.flatnonzero(docs)
+        yield pd.DataFrame({"a": ids, "b": partner[ids], "regular": True, "docs": docs[ids]})
 
-    partial = texts.select("text").mapInPandas(count, "a bigint, b bigint, regular boolean, docs bigint")
+    partial = aligned.select("same", "a", "b").mapInPandas(count, "a bigint, b bigint, regular boolean, docs bigint")
     counts = partial.groupBy("a", "b", "regular").agg(F.sum("docs").alias("docs"))
     return counts.withColumn("leads", F.col("docs") == F.max("docs").over(Window.partitionBy("a")))
 
@@ -181,55 +219,49 @@ def align(docs: DataFrame, left: str, right: str, with_groups: bool = True) -> D
     empty texts. Repeated rows count as documents of their own. Texts may be of any
     length; special tokens in them are plain text.
     """
-    counts = cut_lineage(pair_counts(docs, left, right))
+    spark = docs.sparkSession
+    ship_to_workers(spark)
+    folder = scratch_dir(spark, "alignment")
+    aligned_texts(docs, left, right, with_groups).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    aligned = spark.read.parquet(folder)
+    counts = cut_lineage(pair_counts(aligned, left, right))
     irregular = counts.where(~F.col("regular"))
     # No more than KNOWN_PAIRS pairs can each hold this share of the sum, whatever the corpus is like.
     share = irregular.agg(F.coalesce(F.sum("docs"), F.lit(0))).first()[0] / KNOWN_PAIRS
     frequent = irregular.where(F.col("docs") > share).select((F.shiftleft("a", 32) + F.col("b")).alias("pair"), "docs", "leads")
-    frequent = frequent.orderBy("pair").toPandas()
-    regular = counts.where("regular").select("a", "docs", "leads").toPandas()
-    known = docs.sparkSession.sparkContext.broadcast((regular, frequent))
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    texts = ["groups_sha256", "groups"] if with_groups else ["groups_sha256"]
-    columns = ["doc_id", *numbers, *texts]
+    known = spark.sparkContext.broadcast((counts.where("regular").toPandas(), frequent.orderBy("pair").toPandas()))
+    size = counts.agg(F.coalesce(F.max("a"), F.lit(0))).first()[0] + 1
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = _aligner(left, right)
         regular, frequent = known.value
-        same_docs, same_leads = np.zeros((2, len(aligner.partner)), np.int64)
+        same_docs, same_leads = np.zeros((2, size), np.int64)
         same_docs[regular["a"]], same_leads[regular["a"]] = regular["docs"], regular["leads"]
         # The last entry stands for pairs that are not found.
-        pairs, docs, leads = (np.append(frequent[c].to_numpy(np.int64), x) for c, x in (("pair", np.iinfo(np.int64).max), ("docs", 0), ("leads", 0)))
+        pairs = np.append(frequent["pair"].to_numpy(np.int64), np.iinfo(np.int64).max)
+        docs, leads = (np.append(frequent[c].to_numpy(np.int64), 0) for c in ("docs", "leads"))
         for batch in batches:
-            rows = []
-            for doc_id, words in zip(batch["doc_id"], aligner(batch["text"].tolist()), strict=True):
-                if not words or None in words:
-                    rows.append((doc_id, 0, 0, 0, 0, 0, 0, *[""] * len(texts), []))
-                    continue
-                a, b = _links(words)
-                is_regular = aligner.partner[a] == b
-                same = a[is_regular]
-                others = a[~is_regular] << 32 | b[~is_regular]
+            best, total, rare = [], [], []
+            for same, a, b in zip(batch["same"], batch["a"], batch["b"]):
+                others = _pairs(a, b)
                 at = np.searchsorted(pairs, others)
                 found = pairs[at] == others
+                rare.append(others[~found])
                 at = at[found]
-                groups = ";".join([w.groups for w in words])
-                n_a, n_groups = sum([w.left for w in words]), groups.count("|")
-                counted = n_a, len(a) + n_groups - n_a, n_groups, len(a)
-                ranked = int(same_leads[same].sum() + leads[at].sum()), int(same_docs[same].sum() + docs[at].sum())
-                rows.append((doc_id, *counted, *ranked, *[hashlib.sha256(groups.encode()).hexdigest(), groups][: len(texts)], others[~found]))
-            yield pd.DataFrame(rows, columns=[*columns, "rare"])
-
-    schema = ", ".join(["doc_id string", *(f"{c} bigint" for c in numbers), *(f"{c} string" for c in texts), "rare array<bigint>"])
-    scored = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(score, schema)
-    scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
+                best.append(same_leads[same].sum() + leads[at].sum())
+                total.append(same_docs[same].sum() + docs[at].sum())
+            yield batch.drop(columns=["same", "a", "b"]).assign(n_best=best, count_sum=total, rare=rare)
+
+    kept = aligned.drop("same", "a", "b")
+    schema = f"{', '.join(f'{c} {t}' for c, t in kept.dtypes)}, n_best bigint, count_sum bigint, rare array<bigint>"
+    scored = cut_lineage(aligned.mapInPandas(score, schema))
     # Each of these pairs is in few documents, so none of them is a hot key.
-    rare = scored.select("row", F.explode("rare").alias("pair")).select("row", F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b"))
+    rare = scored.select("row", F.explode("rare").alias("pair"))
+    rare = rare.select("row", F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b"))
     rare = rare.join(irregular.where(F.col("docs") <= share), ["a", "b"]).groupBy("row")
-    rare = rare.agg(F.count_if("leads").alias("more_best"), F.sum("docs").alias("more_docs"))
-    more = {"n_best": "more_best", "count_sum": "more_docs"}
-    total = [(F.col(c) + F.coalesce(more[c], F.lit(0))).alias(c) if c in more else F.col(c) for c in [*numbers, *texts]]
-    return scored.join(rare, "row", "left").select(F.col("doc_id").cast("bigint"), *total)
+    rare = rare.agg(F.count_if("leads").alias("more_best"), F.sum("docs").alias("more_docs")).withColumnRenamed("row", "of")
+    sums = [(F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (("n_best", "more_best"), ("count_sum", "more_docs"))]
+    texts = [c for c in kept.columns if c.startswith("groups")]
+    return scored.join(rare, F.col("row") == F.col("of"), "left").select(F.col("doc_id").cast("bigint"), *COUNTS, *sums, *texts)
 
 
 def vocabulary_alignment(spark: SparkSession, folder: str) -> DataFrame:
