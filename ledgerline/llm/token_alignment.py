@@ -36,7 +36,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 #: Python counts these as white space, the tokenizers' patterns don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
+#: Characters of text that a task aligns at a time; a longer text is aligned on its own.
+TEXT = 1 << 21
 #: Frequent pairs that every task knows; all others are looked up by a join.
 KNOWN_PAIRS = 1 << 18
 #: Pairs that a task counts before it hands them on.
@@ -139,6 +141,13 @@ def _aligner(left: str, right: str) -> Aligner:
     return Aligner(left, right)
 
 
+def by_length(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """A batch in parts of about ``TEXT`` characters."""
+    part = batch["text"].str.len().fillna(0).cumsum() // TEXT
+    for _, rows in batch.groupby(part, sort=False):
+        yield rows
+
+
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -149,7 +158,7 @@ def aligned_texts(docs: DataFrame, left: str, right: str, with_groups: bool) ->
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = _aligner(left, right)
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_length(whole)):
             rows = []
             for doc_id, words in zip(batch["doc_id"], aligner(batch["text"].tolist()), strict=True):
                 if not words or None in words:
