@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -42,7 +43,7 @@ TEXT = 1 << 21
 #: Frequent pairs that every task knows; all others are looked up by a join.
 KNOWN_PAIRS = 1 << 18
 #: Pairs that a task counts before it hands them on.
-WAITING = 1 << 22
+WAITING = 1 << 21
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -152,9 +153,9 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def aligned_texts(docs: DataFrame, left: str, right: str, with_groups: bool) -> DataFrame:
-    """Each document's groups and links; ``same`` has the left ids of regular links, ``a`` and ``b`` the other pairs."""
+    """Each document's groups and links. Links are compressed: tasks get them back thousands of documents at a time."""
     texts = ["groups_sha256", "groups"] if with_groups else ["groups_sha256"]
-    columns = ["doc_id", *COUNTS, *texts, "same", "a", "b"]
+    columns = ["doc_id", *COUNTS, *texts, "links"]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = _aligner(left, right)
@@ -162,24 +163,26 @@ def aligned_texts(docs: DataFrame, left: str, right: str, with_groups: bool) ->
             rows = []
             for doc_id, words in zip(batch["doc_id"], aligner(batch["text"].tolist()), strict=True):
                 if not words or None in words:
-                    rows.append((doc_id, 0, 0, 0, 0, *[""] * len(texts), [], [], []))
+                    rows.append((doc_id, 0, 0, 0, 0, *[""] * len(texts), zlib.compress(b"")))
                     continue
                 parts, links, tokens = zip(*words)
                 groups, n_a = ";".join(parts), sum(tokens)
-                a, b = np.frombuffer(b"".join(links), "<i4").reshape(-1, 2).T
-                regular = aligner.partner[a] == b
-                n_groups = groups.count("|")
+                data, n_groups = b"".join(links), groups.count("|")
+                n_links = len(data) // 8
                 found = [hashlib.sha256(groups.encode()).hexdigest(), groups][: len(texts)]
-                rows.append((doc_id, n_a, len(a) + n_groups - n_a, n_groups, len(a), *found, a[regular], a[~regular], b[~regular]))
+                rows.append((doc_id, n_a, n_links + n_groups - n_a, n_groups, n_links, *found, zlib.compress(data, 1)))
             yield pd.DataFrame(rows, columns=columns)
 
-    types = {"doc_id": "string", **dict.fromkeys(COUNTS, "bigint"), **dict.fromkeys(texts, "string")}
-    schema = ", ".join(f"{c} {types.get(c, 'array<int>')}" for c in columns)
+    types = {"doc_id": "string", **dict.fromkeys(COUNTS, "bigint"), **dict.fromkeys(texts, "string"), "links": "binary"}
+    schema = ", ".join(f"{c} {types[c]}" for c in columns)
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, schema)
 
 
-def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a.astype(np.int64) << 32 | b
+def _links(data: bytes, partner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The left ids of a document's regular links, and its other links as pairs in one number."""
+    a, b = np.frombuffer(zlib.decompress(data), "<u4").astype(np.int64).reshape(-1, 2).T
+    regular = partner[a] == b
+    return a[regular], a[~regular] << 32 | b[~regular]
 
 
 def pair_counts(aligned: DataFrame, left: str, right: str) -> DataFrame:
@@ -198,19 +201,20 @@ def pair_counts(aligned: DataFrame, left: str, right: str) -> DataFrame:
             return pd.DataFrame({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "regular": False, "docs": n})
 
         for batch in batches:
-            for same, a, b in zip(batch["same"], batch["a"], batch["b"]):
+            for data in batch["links"]:
+                same, pairs = _links(data, partner)
                 docs[same] += 1  # once for each id, however often it is listed
-                pairs = np.sort(_pairs(a, b))
+                pairs.sort()
                 waiting.append(pairs[np.diff(pairs, prepend=-1) > 0])
                 size += len(waiting[-1])
-            if size > WAITING:
-                yield irregular()
-                waiting, size = [], 0
+                if size > WAITING:
+                    yield irregular()
+                    waiting, size = [], 0
         yield irregular()
         ids = np.flatnonzero(docs)
         yield pd.DataFrame({"a": ids, "b": partner[ids], "regular": True, "docs": docs[ids]})
 
-    partial = aligned.select("same", "a", "b").mapInPandas(count, "a bigint, b bigint, regular boolean, docs bigint")
+    partial = aligned.select("links").mapInPandas(count, "a bigint, b bigint, regular boolean, docs bigint")
     counts = partial.groupBy("a", "b", "regular").agg(F.sum("docs").alias("docs"))
     return counts.withColumn("leads", F.col("docs") == F.max("docs").over(Window.partitionBy("a")))
 
@@ -239,28 +243,28 @@ def align(docs: DataFrame, left: str, right: str, with_groups: bool = True) -> D
     share = irregular.agg(F.coalesce(F.sum("docs"), F.lit(0))).first()[0] / KNOWN_PAIRS
     frequent = irregular.where(F.col("docs") > share).select((F.shiftleft("a", 32) + F.col("b")).alias("pair"), "docs", "leads")
     known = spark.sparkContext.broadcast((counts.where("regular").toPandas(), frequent.orderBy("pair").toPandas()))
-    size = counts.agg(F.coalesce(F.max("a"), F.lit(0))).first()[0] + 1
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         regular, frequent = known.value
-        same_docs, same_leads = np.zeros((2, size), np.int64)
+        partner = _aligner(left, right).partner
+        same_docs, same_leads = np.zeros((2, len(partner)), np.int64)
         same_docs[regular["a"]], same_leads[regular["a"]] = regular["docs"], regular["leads"]
         # The last entry stands for pairs that are not found.
         pairs = np.append(frequent["pair"].to_numpy(np.int64), np.iinfo(np.int64).max)
         docs, leads = (np.append(frequent[c].to_numpy(np.int64), 0) for c in ("docs", "leads"))
         for batch in batches:
             best, total, rare = [], [], []
-            for same, a, b in zip(batch["same"], batch["a"], batch["b"]):
-                others = _pairs(a, b)
+            for data in batch["links"]:
+                same, others = _links(data, partner)
                 at = np.searchsorted(pairs, others)
                 found = pairs[at] == others
                 rare.append(others[~found])
                 at = at[found]
                 best.append(same_leads[same].sum() + leads[at].sum())
                 total.append(same_docs[same].sum() + docs[at].sum())
-            yield batch.drop(columns=["same", "a", "b"]).assign(n_best=best, count_sum=total, rare=rare)
+            yield batch.drop(columns="links").assign(n_best=best, count_sum=total, rare=rare)
 
-    kept = aligned.drop("same", "a", "b")
+    kept = aligned.drop("links")
     schema = f"{', '.join(f'{c} {t}' for c, t in kept.dtypes)}, n_best bigint, count_sum bigint, rare array<bigint>"
     scored = cut_lineage(aligned.mapInPandas(score, schema))
     # Each of these pairs is in few documents, so none of them is a hot key.
