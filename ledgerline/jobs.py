@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import changes, dashboard, feeds, ledgers, members, models, pipelines, referrals, reports, sheets, sync
 from .plans.members import MemberFilter
 from .schemas import MEMBER_TABLES
+from .sources import feed_store
 from .tables import Tables, read_table, scratch_dir
 
 # Reporting clock of the stored data set: "now" for the inactivity and follow-up reports.
@@ -295,29 +296,34 @@ def sync_feeds(spark, root) -> DataFrame:
 
 
 def upsert_users(spark, root) -> DataFrame:
-    return _after(spark, root, pipelines.run_sync, "users")
+    return _after(spark, root, pipelines.run_sync, "users", tables=["users"])
 
 
 def upsert_withdrawals(spark, root) -> DataFrame:
-    return _after(spark, root, pipelines.run_sync, "withdrawals")
+    return _after(spark, root, pipelines.run_sync, "withdrawals", tables=["withdrawals"])
 
 
 def upsert_wallet(spark, root) -> DataFrame:
-    return _after(spark, root, pipelines.run_sync, "wallet_details")
+    return _after(spark, root, pipelines.run_sync, "wallet_details", tables=["wallet_details"])
 
 
 def sync_feeds_overwrite(spark, root) -> DataFrame:
     return _after(spark, root, pipelines.run_overwrite_sync, "deposits")
 
 
+def store_feed_records(spark, root) -> DataFrame:
+    store = scratch_dir(spark, "feed-store")
+    feed_store.add_records(_t(spark, root).feed_records, store)
+    return feed_store.read_records(spark, store)
+
+
 def backfill_feed_window(spark, root) -> DataFrame:
-    t = _t(spark, root)
-    feed, package_id, first_day, last_day = BACKFILL
-    return sync.backfill_feed_window(t.feed_records, t.deposits, feed, package_id, first_day, last_day)
+    """The deposits after a backfill of :data:`BACKFILL` from a store of the folder's records."""
+    return sync.backfill_feed_window(store_feed_records(spark, root), _t(spark, root).deposits, *BACKFILL)
 
 
 def sync_audit(spark, root) -> DataFrame:
-    return _after(spark, root, pipelines.run_sync, "sync_runs")
+    return _after(spark, root, pipelines.run_sync, "sync_runs", tables=["sync_runs"]).drop("failed", "run_failed")
 
 
 def latest_sync_status(spark, root) -> DataFrame:

@@ -1,50 +1,67 @@
-"""End-to-end jobs that read one database folder and write a complete new one.
+"""End-to-end jobs that read one database folder and write the tables they change to another.
 
-Each run reads the current folder, computes every table it changes, and
-writes all tables (changed or not) into a new folder, so readers switch
-from one complete state to the next. Decoded feed records and parsed
-change requests feed several tables, so they are materialised once in the
-shared checkpoint directory instead of being recomputed per table.
+A run never overwrites what it reads: readers switch from one state to the next once
+the new tables are complete, and go on reading unchanged tables where they are. Decoded
+feed records and parsed change requests feed several tables, so they are materialised
+once in the shared checkpoint directory instead of being recomputed per table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import MEMBER_TABLES
+from ..schemas import FEEDS, MEMBER_TABLES
 from ..sources import export, table_io
 from ..tables import Tables, cut_lineage
-from . import changes, members, sheets, sync
+from . import changes, landings, members, sheets, sync
 from .feeds import decode_identities, decode_records
 
-LEDGER_TABLES = ("deposits", "withdrawals", "wallet_details")
-
+#: Tables that a sync can write, with the feeds that each one needs.
+SYNC_TABLES = {
+    "users": FEEDS,
+    "deposits": ("deposits",),
+    "withdrawals": ("withdrawals",),
+    "wallet_details": ("wallet",),
+    "sync_runs": FEEDS,
+    "feed_rejects": FEEDS,
+}
 
-def _copy_rest(t: Tables, written: dict, out_root: str, names) -> None:
-    for name in names:
-        if name not in written:
-            table_io.write_table(t[name], out_root, name)
 
-
-def run_sync(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
-    """Merge every landed feed record; write users, the ledgers, ``sync_runs`` and ``feed_rejects``."""
-    t = Tables(spark, root)
-    decoded = cut_lineage(decode_records(t.feed_records))
-    identities = cut_lineage(decode_identities(t.feed_records).where(F.col("reject_reason").isNull()))
+def _sync(t: Tables, feed_records: DataFrame, out_root: str, tables: Iterable[str], exports: DataFrame | None = None) -> dict[str, str]:
+    ledgers = set(tables) - {"users"}
+    needed = [f for f in FEEDS if any(f in SYNC_TABLES[name] for name in ledgers)]
+    decoded = cut_lineage(decode_records(feed_records.where(F.col("feed").isin(needed)))) if ledgers else None
     new = {
-        "users": sync.upsert_users_table(t.users, identities),
-        "deposits": sync.upsert_ledger(t.deposits, decoded.where(F.col("feed") == "deposits")),
-        "withdrawals": sync.upsert_ledger(t.withdrawals, decoded.where(F.col("feed") == "withdrawals")),
-        "wallet_details": sync.upsert_wallet_table(t.wallet_details, decoded.where(F.col("feed") == "wallet")),
-        "sync_runs": sync.sync_audit_from(decoded),
-        "feed_rejects": decoded.where(F.col("reject_reason").isNotNull()).select(
+        "users": lambda: sync.upsert_users_table(t.users, decode_identities(feed_records)),
+        "deposits": lambda: sync.upsert_ledger(t.deposits, decoded.where(F.col("feed") == "deposits")),
+        "withdrawals": lambda: sync.upsert_ledger(t.withdrawals, decoded.where(F.col("feed") == "withdrawals")),
+        "wallet_details": lambda: sync.upsert_wallet_table(t.wallet_details, decoded.where(F.col("feed") == "wallet")),
+        "sync_runs": lambda: sync.sync_audit_from(decoded, exports),
+        "feed_rejects": lambda: decoded.where(F.col("reject_reason").isNotNull()).select(
             "file", "row_no", "feed", F.col("reject_reason").alias("reason"), "record"
         ),
     }
-    written = table_io.write_tables(new, out_root)
-    _copy_rest(t, written, out_root, MEMBER_TABLES[1:])
-    return written
+    return table_io.write_tables({name: new[name]() for name in SYNC_TABLES if name in tables}, out_root)
+
+
+def run_sync(spark: SparkSession, root: str, out_root: str, tables: Iterable[str] = tuple(SYNC_TABLES)) -> dict[str, str]:
+    """Merge every landed feed record; write ``tables``: users, the ledgers, ``sync_runs`` and ``feed_rejects``."""
+    t = Tables(spark, root)
+    return _sync(t, t.feed_records, out_root, tables)
+
+
+def run_landed_sync(spark: SparkSession, root: str, landing: str, exports: DataFrame, out_root: str) -> dict[str, str]:
+    """Decode the export payloads in ``landing`` and merge them; a feed that fails in a run is left out of it.
+
+    ``exports`` lists the payloads, see :func:`ledgerline.plans.landings.read_landings`.
+    Writes the same tables as :func:`run_sync`; ``sync_runs`` says which feeds failed and
+    why, and flags runs in which all did.
+    """
+    records, outcomes = landings.read_landings(spark, landing, exports)
+    return _sync(Tables(spark, root), records, out_root, SYNC_TABLES, outcomes)
 
 
 def run_import(spark: SparkSession, root: str, out_root: str, start: int = 0, end: int | None = None) -> dict[str, str]:
@@ -54,9 +71,7 @@ def run_import(spark: SparkSession, root: str, out_root: str, start: int = 0, en
     rows = cut_lineage(sheets.member_rows_for_import(t.member_rows, start, end))
     new = sheets.import_rows(rows, stored)
     new["member_sheet_rejects"] = sheets.member_sheet_rejects(sheets.slice_rows(t.member_rows, start, end))
-    written = table_io.write_tables(new, out_root)
-    _copy_rest(t, written, out_root, LEDGER_TABLES)
-    return written
+    return table_io.write_tables(new, out_root)
 
 
 def run_overwrite_sync(spark: SparkSession, root: str, out_root: str) -> dict[str, str]:
@@ -84,7 +99,6 @@ def run_member_changes(
     new["created_members"] = changes.accepted_creates(decided)
     new["member_change_rejects"] = decided.where(F.col("reason").isNotNull()).select("change_id", "op", "user_id", "reason")
     written = table_io.write_tables(new, out_root)
-    _copy_rest(t, written, out_root, LEDGER_TABLES)
     if export_dest:
         out = Tables(spark, out_root)
         wide = members.member_wide(*(out[n] for n in MEMBER_TABLES))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -172,6 +173,8 @@ SCHEMAS["sync_runs"] = StructType(
         StructField("status", StringType(), True),
         StructField("error", StringType(), True),
         StructField("run_line", StringType(), True),
+        StructField("failed", BooleanType(), True),
+        StructField("run_failed", BooleanType(), True),
     ]
 )
 

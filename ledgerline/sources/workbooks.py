@@ -270,7 +270,7 @@ def _route_batches(batches):
             decoded = next(_decode_feed_workbooks([pa.RecordBatch.from_pydict({"file": [name], "content": [data]})]))
             errors = decoded.column("error").to_pylist()
             if decoder == "fallback" and any(errors):
-                emit(name, "empty")
+                emit(name, "unreadable", error="neither JSON nor a workbook")
                 continue
             for pos, rec, err in zip(decoded.column("position").to_pylist(), decoded.column("record").to_pylist(), errors):
                 emit(name, "workbook", pos, rec, err)
@@ -280,11 +280,28 @@ def _route_batches(batches):
 def route_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every landed export payload with the decoder its bytes call for.
 
+    As :func:`decode_payloads`, but a payload that is neither JSON nor a
+    workbook counts as empty.
+    """
+    decoded = decode_payloads(spark, folder)
+    unreadable = F.col("decoder") == "unreadable"
+    return decoded.withColumns(
+        {"decoder": F.when(unreadable, "empty").otherwise(F.col("decoder")), "error": F.when(~unreadable, F.col("error"))}
+    )
+
+
+#: The error of a payload that was decoded but holds no records.
+NO_RECORDS = "no records"
+
+
+def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of every export payload in ``folder``, and the payloads that can't be decoded.
+
     ``PK`` magic bytes or a spreadsheet file type mean a workbook, and a
     workbook that fails to decode is an error row. A payload under two bytes
     is empty. Anything else is JSON; a payload that is not JSON is tried as a
-    workbook and is empty if that fails too. JSON without records, such as an
-    error message, leaves one row that says so. Returns ``(file, decoder,
+    workbook and is an error row if that fails too. JSON without records, such
+    as an error message, leaves one row that says so. Returns ``(file, decoder,
     position, record, error)``.
 
     Each file is read once: one ``mapInArrow`` pass decodes the workbooks and
@@ -312,5 +329,5 @@ def route_feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
         "decoder",
         F.when(F.col("decoder") == "json", (F.col("_pos") + 1).cast("bigint")).otherwise(F.col("position")).alias("position"),
         F.when(F.col("decoder") == "json", F.col("_rec")).otherwise(F.col("record")).alias("record"),
-        F.when((F.col("decoder") == "json") & F.col("_pos").isNull(), F.lit("no records")).otherwise(F.col("error")).alias("error"),
+        F.when((F.col("decoder") == "json") & F.col("_pos").isNull(), F.lit(NO_RECORDS)).otherwise(F.col("error")).alias("error"),
     )

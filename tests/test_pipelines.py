@@ -19,7 +19,7 @@ def test_run_sync_writes_every_table(spark, sf_small):
     want = sync.sync_feeds(t.feed_records, t.users, t.deposits, t.withdrawals, t.wallet_details)
     assert rows(new.deposits) == rows(want.deposits)
     assert rows(new.users) == rows(want.users)
-    assert new.user_financials.count() == t.user_financials.count()
+    assert rows(new.withdrawals) == rows(want.withdrawals) and rows(new.wallet_details) == rows(want.wallet_details)
     assert new.sync_runs.count() == want.sync_runs.count()
 
 
