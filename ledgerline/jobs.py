@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import changes, dashboard, feeds, ledgers, members, models, pipelines, referrals, reports, sheets, sync
+from .plans import changes, dashboard, feeds, history, ledgers, members, models, pipelines, referrals, reports, sheets, sync
 from .plans.members import MemberFilter
 from .schemas import MEMBER_TABLES
 from .sources import feed_store
@@ -198,6 +198,11 @@ def shared_device_accounts(spark, root) -> DataFrame:
     return members.shared_device_accounts(_t(spark, root).user_devices)
 
 
+def linked_accounts(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return members.linked_accounts(t.users, t.user_devices)
+
+
 # Ledgers
 
 
@@ -334,6 +339,15 @@ def payment_status_transitions(spark, root) -> DataFrame:
     return sync.payment_status_transitions(_t(spark, root).feed_records)
 
 
+def payment_history(spark, root) -> DataFrame:
+    return history.payment_history(_t(spark, root).feed_records)
+
+
+def wallet_liability_daily(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return history.wallet_liability_daily(t.feed_records, t.wallet_details)
+
+
 def late_feed_rows(spark, root) -> DataFrame:
     return sync.late_feed_rows(_t(spark, root).feed_records)
 

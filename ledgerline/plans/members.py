@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import strip_space
+from ..operators.components import connected_groups, lookup
 from ..schemas import SATELLITES, table_columns
+from ..tables import cut_lineage
 
 LIST_COLUMNS = [
     "user_id", "username", "phone", "email", "city", "gender", "user_status", "is_test", "reg_channel",
@@ -188,9 +190,13 @@ def stub_users(users, fin, agents, devices, im, followup) -> DataFrame:
     return users.join(ids, "user_id", "left_anti").select("user_id", "username", "phone", "create_time", "update_time")
 
 
+def _digits(phone: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(phone, r"\.0$", ""), r"[^0-9]", "")
+
+
 def phone_key(phone: Column) -> Column:
     """The last 10 digits of a phone (after dropping a trailing ``.0``); NULL when fewer than 10."""
-    digits = F.regexp_replace(F.regexp_replace(phone, r"\.0$", ""), r"[^0-9]", "")
+    digits = _digits(phone)
     return F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))
 
 
@@ -204,6 +210,35 @@ def _shared(df: DataFrame, key: Column, key_name: str) -> DataFrame:
     )
 
 
+def device_key(device_id: Column) -> Column:
+    """A device id without surrounding white space and in lower case; NULL when nothing is left."""
+    key = F.lower(strip_space(device_id))
+    return F.when(key != "", key)
+
+
+#: International numbers have at most 15 digits; longer ones are typing errors and link nobody.
+PHONE_DIGITS = 15
+
+
+def linked_accounts(users: DataFrame, user_devices: DataFrame) -> DataFrame:
+    """Accounts joined by any chain of shared phones and devices, with the size of their group and how many are banned.
+
+    Every account is linked with the smallest account of each phone and device that it
+    shares, so a phone of many accounts costs one link for each of them.
+    """
+    number = F.when(F.length(_digits(F.col("phone"))) <= PHONE_DIGITS, phone_key(F.col("phone")))
+    phones = users.select("user_id", F.concat(F.lit("phone "), number).alias("key"))
+    devices = user_devices.select("user_id", F.concat(F.lit("device "), device_key(F.col("device_id"))).alias("key"))
+    keys = cut_lineage(phones.unionByName(devices).where(F.col("key").isNotNull()))
+    shared = keys.groupBy("key").agg(F.min("user_id").alias("smallest"), F.max("user_id").alias("largest"))
+    shared = shared.where("smallest < largest").select("key", "smallest")
+    groups = connected_groups(lookup(keys, shared, "key").select(F.col("user_id").alias("a"), F.col("smallest").alias("b")))
+    banned = users.where("user_status = 1").select(F.col("user_id").alias("node"), F.lit(1).alias("is_banned"))
+    sizes = groups.join(banned, "node", "left").groupBy("group_id")
+    sizes = sizes.agg(F.count(F.lit(1)).alias("accounts"), F.count("is_banned").alias("banned"))
+    return lookup(groups, sizes, "group_id").select(F.col("node").alias("user_id"), "group_id", "accounts", "banned")
+
+
 def duplicate_phone_accounts(users: DataFrame) -> DataFrame:
     """Phone numbers held by two or more accounts, with the account ids (ascending)."""
     return _shared(users, phone_key(F.col("phone")), "phone_key")
@@ -211,5 +246,4 @@ def duplicate_phone_accounts(users: DataFrame) -> DataFrame:
 
 def shared_device_accounts(user_devices: DataFrame) -> DataFrame:
     """Device ids used by two or more accounts (trimmed, case-insensitive), with the account ids."""
-    k = F.lower(strip_space(F.col("device_id")))
-    return _shared(user_devices, F.when(k != "", k), "device_key")
+    return _shared(user_devices, device_key(F.col("device_id")), "device_key")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from .xlsx import read_sheet, write_sheet
+from .xlsx import plain_number, read_sheet, write_sheet
 
 SHEET_ROWS = StructType(
     [
@@ -31,14 +31,6 @@ SHEET_ROWS = StructType(
         StructField("cells", ArrayType(StringType()), True),
     ]
 )
-FEED_RECORDS = StructType(
-    [
-        StructField("file", StringType(), False),
-        StructField("position", LongType(), True),
-        StructField("record", StringType(), True),
-        StructField("error", StringType(), True),
-    ]
-)
 # Envelope keys that may hold the records of a JSON export, in the order they are tried.
 ENVELOPE_KEYS = ["data", "rows", "list", "records", "result"]
 # Largest number of rows one worksheet holds.
@@ -206,10 +198,33 @@ def _json_value(v):
     return v
 
 
-def scan_feed_workbooks(files: DataFrame) -> DataFrame:
-    """Header-keyed records of workbook payloads ``(file, content)``; corrupt files give an error row."""
-    _ship(files)
-    return files.select("file", "content").mapInArrow(_decode_feed_workbooks, FEED_RECORDS)
+def _decode_named_cells(batches):
+    pair = pa.struct([("name", pa.string()), ("value", pa.string())])
+    schema = pa.schema([("file", pa.string()), ("row_no", pa.int64()), ("fields", pa.list_(pair))])
+    for batch in batches:
+        for name, data in zip(batch.column("file").to_pylist(), batch.column("content").to_pylist()):
+            try:
+                header, *rows = read_sheet(data, plain_number) or [[]]
+            except Exception as error:
+                raise ValueError(f"{name} is not a readable workbook") from error
+            names = [(i, _cell_text(h)) for i, h in enumerate(header) if h is not None]
+            fields = [[{"name": n, "value": _cell_text(row[i]) if i < len(row) else None} for i, n in names] for row in rows]
+            columns = {"file": [name] * len(rows), "row_no": range(1, len(rows) + 1), "fields": fields}
+            yield pa.RecordBatch.from_pydict(columns, schema=schema)
+
+
+def scan_feed_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """The records of every feed workbook in ``folder``: ``(file, row_no, fields)``.
+
+    The first row of the first sheet names the columns. ``fields`` pairs each name with
+    the row's cell, in the sheet's order: a text's exact characters, a number's plain
+    digits, NULL for an empty cell. Rows without any value are records too. A file that
+    can't be read fails the job and is named; :func:`decode_payloads` goes on instead.
+    """
+    ship(spark)
+    return _list_files(spark, folder, glob).mapInArrow(
+        _decode_named_cells, "file string, row_no long, fields array<struct<name:string,value:string>>"
+    )
 
 
 def unwrap_json(text: Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Callable
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -70,8 +72,15 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{_NS}t")) for si in root.findall(f"{_NS}si")]
 
 
-def read_sheet(data: bytes) -> list[list]:
-    """Rows of the first sheet as lists of values (str, float, bool or None), in sheet order.
+def plain_number(text: str) -> str:
+    """A number cell's digits without exponent or trailing zeros: ``1.50E3`` gives ``1500``."""
+    digits = format(Decimal(text), "f")
+    digits = digits.rstrip("0").rstrip(".") if "." in digits else digits
+    return "0" if digits == "-0" else digits
+
+
+def read_sheet(data: bytes, number: Callable[[str], object] = float) -> list[list]:
+    """Rows of the first sheet as lists of values (str, bool, ``number`` of a number's text, or None), in sheet order.
 
     Empty cells are None and trailing empty cells are dropped; a row that the
     sheet skips comes back as an empty list so positions stay row numbers.
@@ -90,7 +99,7 @@ def read_sheet(data: bytes) -> list[list]:
             idx = column_index(_CELL_REF.match(ref).group(1)) if ref else len(values)
             while len(values) < idx:
                 values.append(None)
-            values.append(_cell_value(c, strings))
+            values.append(_cell_value(c, strings, number))
         while values and values[-1] is None:
             values.pop()
         rows.append(values)
@@ -106,7 +115,7 @@ def _decode_text(text: str) -> str:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
-def _cell_value(c, strings: list[str]):
+def _cell_value(c, strings: list[str], number: Callable[[str], object]):
     t = c.get("t", "n")
     if t == "inlineStr":
         node = c.find(f"{_NS}is")
@@ -120,7 +129,7 @@ def _cell_value(c, strings: list[str]):
         return v.text
     if t == "b":
         return v.text == "1"
-    return float(v.text)
+    return number(v.text)
 
 
 def _cell_xml(ref: str, value) -> str:
