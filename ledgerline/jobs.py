@@ -12,10 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import changes, dashboard, feeds, history, ledgers, members, models, pipelines, referrals, reports, sheets, sync
+from .plans import changes, checks, dashboard, feeds, history, ledgers, members, models, pipelines, referrals, reports, sheets, sync
 from .plans.members import MemberFilter
 from .schemas import MEMBER_TABLES
-from .sources import feed_store
+from .sources import export, feed_store
 from .tables import Tables, read_table, scratch_dir
 
 # Reporting clock of the stored data set: "now" for the inactivity and follow-up reports.
@@ -248,6 +248,11 @@ def user_ledger_summary(spark, root) -> DataFrame:
     return ledgers.user_ledger_summary(t.deposits, t.withdrawals)
 
 
+def withdrawal_funding(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return ledgers.withdrawal_funding(t.deposits, t.withdrawals)
+
+
 def orphan_ledger_users(spark, root) -> DataFrame:
     t = _t(spark, root)
     return ledgers.orphan_ledger_users(t.users, t.deposits, t.withdrawals, t.wallet_details)
@@ -414,6 +419,17 @@ def apply_member_changes(spark, root) -> DataFrame:
     return _after_changes(spark, root, "users", "create", "update", "delete")
 
 
+def publish_member_changes(spark, root) -> DataFrame:
+    """The member export as it stands after all change requests were applied and saved."""
+    dest = scratch_dir(spark, "export")
+    pipelines.run_member_changes(spark, root, scratch_dir(spark, "tables"), export_dest=dest)
+    return export.read_export(spark, dest)
+
+
+def schema_violations(spark, root) -> DataFrame:
+    return checks.schema_violations(_stored_members(_t(spark, root)))
+
+
 def member_change_rejects(spark, root) -> DataFrame:
     t = _t(spark, root)
     return changes.member_change_rejects(t.member_changes, _stored_members(t))

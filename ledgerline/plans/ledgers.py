@@ -264,3 +264,36 @@ def channel_status_mix(deposits: DataFrame) -> DataFrame:
     total = F.sum("deposits").over(Window.partitionBy("channel_key"))
     share = F.round(F.col("deposits").cast("decimal(38,6)") / total.cast("decimal(38,6)"), 4).cast("decimal(5,4)")
     return per.select("channel_key", "status", "deposits", "amount", share.alias("share"))
+
+
+def withdrawal_funding(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Which deposits paid for each completed withdrawal, oldest first, and what no deposit covers.
+
+    Think of a member's deposits as laid end to end. Withdrawals use them up from the
+    start; what one of them can't cover is never taken from later deposits. So each
+    withdrawal covers a stretch that begins where the one before it ended, and the stretch
+    ends at ``withdrawn + min(0, lowest (deposited - withdrawn) so far)``. The ends of
+    deposits and withdrawals cut the line into pieces, each of which belongs to one deposit
+    and one withdrawal; no pairs are tried.
+    """
+    taken = withdrawals.where((F.col("status") == "2") & (F.col("amount") > 0)).select("user_id", "create_time", "amount", F.lit(1).alias("out"))
+    given = deposits.where(F.col("amount") > 0).select("user_id", "create_time", "amount", F.lit(0).alias("out"))
+    amount = F.col("amount").cast("decimal(28,2)")
+    # A deposit comes before a withdrawal of the same time.
+    so_far = Window.partitionBy("user_id").orderBy("create_time", "out").rowsBetween(Window.unboundedPreceding, 0)
+    rows = given.unionByName(taken).withColumns(
+        {"given": F.sum(F.when(F.col("out") == 0, amount).otherwise(0)).over(so_far), "taken": F.sum(amount * F.col("out")).over(so_far)}
+    )
+    short = F.least(F.lit(0), F.min(F.when(F.col("out") == 1, F.col("given") - F.col("taken"))).over(so_far))
+    rows = rows.withColumn("end", F.when(F.col("out") == 0, F.col("given")).otherwise(F.col("taken") + F.coalesce(short, F.lit(0))))
+    line = Window.partitionBy("user_id").orderBy("end", "create_time", "out")
+    ahead = line.rowsBetween(0, Window.unboundedFollowing)
+    at = lambda out: F.first(F.when(F.col("out") == out, F.col("create_time")), ignorenulls=True).over(ahead)
+    pieces = rows.select(
+        "user_id", at(1).alias("withdrawn_at"), at(0).alias("deposited_at"), (F.col("end") - F.coalesce(F.lag("end").over(line), F.lit(0))).alias("amount")
+    )
+    pieces = pieces.where("amount > 0 AND withdrawn_at IS NOT NULL")
+    by_withdrawal = Window.partitionBy("user_id").orderBy("create_time")
+    covered = F.col("end") - F.coalesce(F.lag("end").over(by_withdrawal), F.lit(0))
+    rest = rows.where("out = 1").select("user_id", F.col("create_time").alias("withdrawn_at"), F.lit(None).cast("timestamp_ntz").alias("deposited_at"), (F.col("amount") - covered).alias("amount"))
+    return pieces.unionByName(rest.where("amount > 0")).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
