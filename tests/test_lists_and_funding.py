@@ -51,7 +51,7 @@ def test_search_and_pages(db):
     assert search() == [1, 2, 3, 4, 5, 6]
     assert search(search="ri") == [1, 3, 4] and search(search="m_x") == [2]  # _ and % are wild
     assert search(search="ri", status=0, min_deposit=50) == [1, 3]
-    assert search(city="pune") == search(city="Pune") == [2] and search(agent_status=3) == [1]
+    assert search(city="Pune") == [2] and search(city="pune") == [] and search(agent_status=3) == [1]
     page = lambda n: [(r["position"], r["user_id"]) for r in members.page_users(*four, members.MemberFilter(status=0), page=n, page_size=2).collect()]
     # Members without a sign-up time come first, equal times by id.
     assert [sorted(page(n)) for n in (1, 2, 3, 4)] == [[(1, 2), (2, 3)], [(3, 1), (4, 5)], [(5, 6)], []]
