@@ -27,7 +27,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..tables import cut_lineage
+from ..tables import cut_lineage, store
 
 
 def chase(edges: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def subtree_totals(forest: DataFrame, nodes: DataFrame) -> DataFrame:
         F.coalesce(F.col("v0"), F.lit(0)).cast("decimal(38,2)").alias("total"),
         F.when(F.col("c0").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("height"),
     )
-    state = cut_lineage(state)
+    state = store(state, "subtrees")
     jumps = cut_lineage(links.select("node", "j"))
     span = 1
     while jumps.take(1):
@@ -146,13 +146,14 @@ def subtree_totals(forest: DataFrame, nodes: DataFrame) -> DataFrame:
             F.sum("total").alias("dt"),
             F.max(F.when(F.col("height") > 0, F.col("height") + span)).alias("dh"),
         )
-        state = cut_lineage(
+        state = store(
             state.join(below, state.node == below.j, "left").select(
                 "node",
                 (F.col("cnt") + F.coalesce(F.col("dc"), F.lit(0))).alias("cnt"),
                 (F.col("total") + F.coalesce(F.col("dt"), F.lit(0))).cast("decimal(38,2)").alias("total"),
                 F.greatest(F.col("height"), F.coalesce(F.col("dh"), F.lit(0))).alias("height"),
-            )
+            ),
+            "subtrees",
         )
         up = jumps.select(F.col("node").alias("u"), F.col("j").alias("uj"))
         jumps = cut_lineage(jumps.join(up, F.col("j") == F.col("u")).select("node", F.col("uj").alias("j")))

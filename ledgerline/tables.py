@@ -81,3 +81,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and read it back.
+
+    Like :func:`cut_lineage`, but Spark also forgets what it inferred about the
+    columns. In loops that build columns from each other these inferred
+    constraints multiply from round to round until planning takes minutes.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
