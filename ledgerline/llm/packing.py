@@ -14,6 +14,7 @@ from the start of the newest block to each position.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 import zlib
@@ -23,13 +24,16 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from ..session import ship_to_workers
 from ..tables import read_table
+from .token_alignment import byte_level_alphabet
 
 LENGTH = 2048
 END = 1
@@ -39,51 +43,91 @@ INNER_CUT = 8.0
 STREAM = 1 << 18
 CACHED_WORDS = 1 << 20
 ENCODED = 1 << 13
+#: Longer words are left to the tokenizer itself.
+LONG_WORD = 100
+#: How the tokenizer splits words before it merges bytes.
+UNIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: White space within words, on which implementations differ.
+SEPARATORS = regex.compile(r"[\s\x1c-\x1f\x85\u180e\u200b]")
 
 
 class WordTokens:
     """Token ids of texts as little-endian 32-bit numbers, remembering each word's ids.
 
     The tokenizer drops white space and never joins words across it, so a text's
-    ids are its words' ids in a row. Its normaliser (composed characters, lower
-    case) takes half the time, so words are spared it that are normal already or
-    just need lower-case ASCII.
+    ids are its words' ids in a row. Words that its normaliser (composed
+    characters, lower case) leaves as they are, or that just need lower-case
+    ASCII, are encoded in bulk by a faster implementation of the same merges.
+    All others go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
         # Spark runs one task per core; threads of the tokenizer's own would compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = normalizers.Sequence([])
+        self.merges = _merges(path)
         self.known: dict[bytes, bytes] = {}
-        self.sentence_ends = np.array(
-            [i for t, i in self.tokenizer.get_vocab().items() if (mark := t.removesuffix("</w>")) and not mark.strip(".!?…")], np.uint32
-        )
+        #: Whether an id is a mark that ends sentences.
+        self.ends_sentence = np.zeros(1 + max(self.tokenizer.get_vocab().values()), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            mark = token.removesuffix("</w>")
+            self.ends_sentence[i] = bool(mark) and not mark.strip(".!?…")
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [t.encode().split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        normal, others = [], []
+        plain, units, others = [], [], []
         for word in set().union(*split).difference(self.known):
             text = word.decode()
             lower = text.lower()
-            # Lower-casing first could turn a word into one of the tokenizer's markers, such as <|endoftext|>.
-            marker = "<|" in text
-            if not marker and (text.isascii() or (lower == text and unicodedata.is_normalized("NFC", text))):
-                normal.append((word, lower))
+            if text.isascii() and text.isalpha() and len(word) <= LONG_WORD:
+                plain.append(word)
+                units.append(lower + " ")
+            elif _is_normal(text, lower):
+                plain.append(word)
+                units.append(UNIT.sub(r"\g<0> ", lower))
             else:
-                others.append((word, text))
-        self._encode(self.plain, normal)
-        self._encode(self.tokenizer, others)
+                others.append(word)
+        self._encode_in_bulk(plain, units)
+        for at in range(0, len(others), ENCODED):
+            some = others[at : at + ENCODED]
+            encodings = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encodings, strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def _encode(self, tokenizer: Tokenizer, words: list[tuple[bytes, str]]) -> None:
+    def _encode_in_bulk(self, words: list[bytes], units: list[str]) -> None:
+        """Remember the ids of ``words``, given as units that end with a space each; line breaks part the words."""
+        line_break = self.merges.encode_single_token(b"\n")
         for at in range(0, len(words), ENCODED):
-            some = words[at : at + ENCODED]
-            encodings = tokenizer.encode_batch_fast([text for _, text in some], add_special_tokens=False)
-            self.known.update((word, array("I", e.ids).tobytes()) for (word, _), e in zip(some, encodings, strict=True))
+            ids = self.merges.encode_to_numpy("\n".join(units[at : at + ENCODED]) + "\n", disallowed_special=())
+            ends = (4 * np.flatnonzero(ids == line_break)).tolist()
+            found = ids.astype("<u4").tobytes()
+            starts = [0, *(end + 4 for end in ends[:-1])]
+            self.known.update((w, found[a:b]) for w, a, b in zip(words[at : at + ENCODED], starts, ends, strict=True))
+
+
+def _is_normal(text: str, lower: str) -> bool:
+    """Whether the tokenizer's normaliser turns a word into ``lower``, and :data:`UNIT` splits it as the tokenizer does."""
+    # Lower-casing first could turn a word into one of the tokenizer's markers, such as <|endoftext|>.
+    if len(text) > LONG_WORD or "<|" in text or SEPARATORS.search(text):
+        return False
+    return text.isascii() or (lower == text and unicodedata.is_normalized("NFC", text))
+
+
+def _merges(path: str) -> tiktoken.Encoding:
+    """The tokenizer's merges for units that end with a space, which stands for its mark of a word's end.
+
+    A byte and the end mark come before all merges in the vocabulary, so the mark joins the last byte first.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    letters = byte_level_alphabet()
+    ranks = {}
+    for token, i in content["model"]["vocab"].items():
+        stem = token.removesuffix("</w>")
+        ranks[bytes(map(letters.__getitem__, stem)) + (b" " if stem != token else b"")] = i
+    return tiktoken.Encoding("merges", pat_str=r"\n|[^ \n]+ ", mergeable_ranks=ranks, special_tokens={})
 
 
 @lru_cache(maxsize=2)
@@ -175,7 +219,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids: bool =
             stream = np.concatenate([ids for _, _, ids in waiting])
             bounds = np.concatenate(([0], np.cumsum([len(ids) for _, _, ids in waiting])))
             price = np.full(len(stream) + 1, INNER_CUT)
-            price[1:][np.isin(stream, tokens.sentence_ends)] = SENTENCE_CUT
+            price[1:][tokens.ends_sentence[stream]] = SENTENCE_CUT
             price[bounds] = 0.0
             ends = cuts(price, length)
             last = ends[-2] if len(ends) > 1 else 0
