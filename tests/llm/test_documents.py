@@ -88,6 +88,18 @@ def test_personal_data(docs):
     assert texts[8] == "mail [EMAIL][EMAIL] or [IP].5 and 300.1.1.1, card [CARD], call [PHONE]..."
 
 
+def test_number_lists_are_no_phone_numbers_and_long_tables_finish(spark):
+    """All numbers are made up; the long text holds 300,000 short numbers around one address."""
+    rows = [(i, f"please call +1 555 {200 + i} {1000 + 7 * i} or write to a{i}@b.example") for i in range(300)]
+    lists = ["in 2019 2020 2021 it grew", "it cost 100 200 300 400 each", "scores 21 19 22 20 18 of the week"]
+    table = ",".join(str(10 + i % 90) for i in range(150_000))
+    rows += [*((1000 + i, t) for i, t in enumerate(lists)), (2000, f"{table} x@y.example {table}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert [texts[1000 + i] for i in range(3)] == lists
+    assert texts[2000] == f"{table} [EMAIL] {table}" and texts[5] == "please call [PHONE] or write to [EMAIL]"
+
+
 def test_candidates_behind_a_threshold_reach_it(spark):
     class Constant(personal_data.Selector):
         def __init__(self):
