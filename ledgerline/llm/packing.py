@@ -79,14 +79,16 @@ class WordTokens:
             self.known = {}
         plain, units, others = [], [], []
         for word in set().union(*split).difference(self.known):
+            # Bytes count as letters only if they are ASCII ones.
+            if word.isalpha() and len(word) <= LONG_WORD:
+                plain.append(word)
+                units.append(word.decode().lower() + " ")
+                continue
             text = word.decode()
             lower = text.lower()
-            if text.isascii() and text.isalpha() and len(word) <= LONG_WORD:
-                plain.append(word)
-                units.append(lower + " ")
-            elif _is_normal(text, lower):
+            if _is_normal(text, lower):
                 plain.append(word)
-                units.append(UNIT.sub(r"\g<0> ", lower))
+                units.append(" ".join(UNIT.findall(lower)) + " ")
             else:
                 others.append(word)
         self._encode_in_bulk(plain, units)
