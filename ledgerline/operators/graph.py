@@ -13,8 +13,9 @@ partially combined aggregations settle a graph of any size:
 * :func:`subtree_totals` counts, sums and measures the depth of every node's
   descendants, as a forest whose roots are real roots and cycle nodes.
 
-Each round's state is checkpointed to the shared checkpoint directory, so
-neither the plan nor the recovery lineage grows with the number of rounds.
+Each round's state is written to a table in the shared checkpoint directory, so
+neither the plan, the recovery lineage nor what Spark infers about the columns
+grows with the number of rounds.
 
 Edges are a DataFrame ``(node, parent)`` with one row per node that has a
 row in the source table; ``parent`` may be NULL or name a node without a row.
@@ -27,7 +28,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..tables import cut_lineage, store
+from ..tables import store
 
 
 def chase(edges: DataFrame) -> DataFrame:
@@ -44,10 +45,10 @@ def chase(edges: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("d"),
         F.col("parent").isNull().alias("done"),
     )
-    s = cut_lineage(s)
+    s = store(s, "chains")
     pending = s.where(~F.col("done")).count()
     while pending:
-        s = cut_lineage(_jump(s))
+        s = store(_jump(s), "chains")
         left = s.where(~F.col("done")).count()
         if left == pending:
             break
@@ -57,7 +58,7 @@ def chase(edges: DataFrame) -> DataFrame:
         # has passed the (at most ``pending`` long) tail and sits on the cycle.
         cyc = s.where(~F.col("done"))
         for _ in range(math.ceil(math.log2(pending + 1)) + 1):
-            cyc = cut_lineage(_jump(cyc))
+            cyc = store(_jump(cyc), "chains")
         s = s.where(F.col("done")).unionByName(cyc)
     return s.select(
         "node",
@@ -89,7 +90,7 @@ def cycles(edges: DataFrame, chased: DataFrame) -> DataFrame:
     number of steps from the cycle's smallest node to the node.
     """
     on = chased.where(F.col("anchor").isNotNull()).select(F.col("anchor").alias("node")).distinct()
-    on = cut_lineage(on.join(edges, "node").select("node", "parent"))
+    on = store(on.join(edges, "node").select("node", "parent"), "loops")
     n = on.count()
     if n == 0:
         return on.select("node", F.lit(None).cast("bigint").alias("cycle_id"), F.lit(None).cast("int").alias("cycle_length"), F.lit(None).cast("int").alias("pos"))
@@ -97,7 +98,7 @@ def cycles(edges: DataFrame, chased: DataFrame) -> DataFrame:
     st = on.select("node", F.col("parent").alias("p"), F.least("node", "parent").alias("m"))
     for _ in range(rounds):
         y = st.select(F.col("node").alias("y"), F.col("p").alias("yp"), F.col("m").alias("ym"))
-        st = cut_lineage(st.join(y, F.col("p") == F.col("y")).select("node", F.col("yp").alias("p"), F.least("m", "ym").alias("m")))
+        st = store(st.join(y, F.col("p") == F.col("y")).select("node", F.col("yp").alias("p"), F.least("m", "ym").alias("m")), "loops")
     labelled = st.select("node", F.col("m").alias("cycle_id"))
     length = labelled.groupBy("cycle_id").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     # Steps from each node forward to its cycle's smallest node: cut the cycle there and chase.
@@ -127,7 +128,7 @@ def subtree_totals(forest: DataFrame, nodes: DataFrame) -> DataFrame:
     exactly 2^k below it, which is what the pointer ``j`` (2^k links up) joins.
     """
     links = forest.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("j"))
-    links = cut_lineage(links.join(nodes.select("node", "value"), "node"))
+    links = store(links.join(nodes.select("node", "value"), "node"), "subtrees")
     first = links.groupBy(F.col("j").alias("node")).agg(
         F.count(F.lit(1)).alias("c0"), F.sum("value").alias("v0")
     )
@@ -138,7 +139,7 @@ def subtree_totals(forest: DataFrame, nodes: DataFrame) -> DataFrame:
         F.when(F.col("c0").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("height"),
     )
     state = store(state, "subtrees")
-    jumps = cut_lineage(links.select("node", "j"))
+    jumps = links.select("node", "j")
     span = 1
     while jumps.take(1):
         below = jumps.join(state, "node").groupBy("j").agg(
@@ -156,6 +157,6 @@ def subtree_totals(forest: DataFrame, nodes: DataFrame) -> DataFrame:
             "subtrees",
         )
         up = jumps.select(F.col("node").alias("u"), F.col("j").alias("uj"))
-        jumps = cut_lineage(jumps.join(up, F.col("j") == F.col("u")).select("node", F.col("uj").alias("j")))
+        jumps = store(jumps.join(up, F.col("j") == F.col("u")).select("node", F.col("uj").alias("j")), "subtrees")
         span *= 2
     return state

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 import pytest
@@ -126,3 +127,26 @@ def test_agent_downline_deposits(results):
     for a in (1, 10, 30, 40, 50, 20):
         d = downline(a)
         assert got[a] == (len(d), float(sum(DEPOSITS[v] for v in d if v != 3))), a
+
+
+# A made-up loop 0 -> 1 -> ... -> 0, and a chain of members that hangs at 0.
+LOOP, MEMBERS = 10, 150
+
+
+def long_loop(spark):
+    inviter = f"CASE WHEN id < {LOOP} THEN (id + 1) % {LOOP} WHEN id = {LOOP} THEN 0 ELSE id - 1 END"
+    return spark.range(MEMBERS).selectExpr("id AS user_id", "cast(3 AS short) AS agent_status", f"{inviter} AS inviter_user_id")
+
+
+def below(u):
+    """Size of the downline and its depth."""
+    if u < LOOP:
+        return MEMBERS - 1, MEMBERS - LOOP + u
+    return MEMBERS - 1 - u, MEMBERS - 1 - u
+
+
+def test_downlines_of_long_chains_into_loops_are_planned_quickly(spark):
+    started = time.monotonic()
+    got = {r["user_id"]: (r["downline"], r["depth"]) for r in referrals.referral_downline_size(long_loop(spark)).collect()}
+    assert got == {u: below(u) for u in range(MEMBERS - 1)}
+    assert time.monotonic() - started < 100
