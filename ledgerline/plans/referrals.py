@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import chase, cycles, subtree_totals
-from ..tables import cut_lineage
+from ..tables import store
 
 
 def referral_edges(user_agents: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def referral_clusters(user_agents: DataFrame) -> DataFrame:
     chasing each node to its top and aggregating per top; no iterative label
     propagation is needed.
     """
-    edges = cut_lineage(referral_edges(user_agents))
+    edges = store(referral_edges(user_agents), "referrals")
     ch = chase(edges)
     cyc = cycles(edges, ch).select(F.col("node").alias("anchor"), "cycle_id")
     keyed = ch.join(cyc, "anchor", "left").select("node", F.coalesce(F.col("root"), F.col("cycle_id")).alias("top"))
@@ -67,9 +67,9 @@ def downlines(user_agents: DataFrame, values: DataFrame | None = None) -> DataFr
     longest shortest-chain into it: a tail hanging at loop node c, plus the
     steps from c forward along the loop.
     """
-    edges = cut_lineage(referral_edges(user_agents))
+    edges = store(referral_edges(user_agents), "referrals")
     ch = chase(edges)
-    cyc = cut_lineage(cycles(edges, ch))
+    cyc = store(cycles(edges, ch), "referrals")
     on_loop = cyc.select("node", F.lit(True).alias("_loop"))
     forest = edges.join(on_loop, "node", "left").select(
         "node", F.when(F.col("_loop"), F.lit(None)).otherwise(F.col("parent")).alias("parent")
@@ -79,7 +79,7 @@ def downlines(user_agents: DataFrame, values: DataFrame | None = None) -> DataFr
         nodes = nodes.withColumn("value", F.lit(0).cast("decimal(18,2)"))
     else:
         nodes = nodes.join(values, "node", "left").select("node", F.coalesce(F.col("value"), F.lit(0)).alias("value"))
-    nodes = cut_lineage(nodes)
+    nodes = store(nodes, "referrals")
     tot = subtree_totals(forest, nodes)
 
     loop = cyc.join(tot, "node").join(nodes, "node")
