@@ -10,8 +10,9 @@ candidates, selects what is added.
 The trees learn from the strict spans of the same corpus: each one, also
 rewritten in a looser notation, is a positive example in its real context;
 broken copies (a changed digit, glued to letters) and lists of plain numbers
-are negative ones. At most
-``EXAMPLES`` spans are used for that, picked by hash over all documents.
+are negative ones. Every strict span takes part. Examples with the same
+features train as one with their number as its weight, so training stays small
+however many spans there are.
 
 The trees become one SQL expression over the candidates of a row, so scoring
 needs no shuffle and no Python. Positions are code points, ends exclusive.
@@ -31,8 +32,9 @@ from pyspark.sql import functions as F
 from ..tables import cut_lineage, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-EXAMPLES = 4_000
 PRECISION = 0.99
+#: Bins of a feature in the trees. Spark looks for split points in at least the square of this many rows.
+BINS = 256
 
 # A match can only start at the start of its run of characters or where the last match ended,
 # which keeps long runs linear.
@@ -192,11 +194,11 @@ def _number_list(seed: int) -> Column:
 
 
 def _examples(spans: DataFrame) -> DataFrame:
-    """Labelled candidates ``(label, held_out, <features>)`` made from the strict spans of all documents."""
+    """Labelled candidates ``(label, held_out, <features>)`` made from all strict spans."""
     every = F.concat(*(_of_kind(k) for k in KINDS))
     found = spans.select("doc_id", F.explode(every).alias("x")).select("doc_id", "x.kind", "x.span")
     order = F.xxhash64("doc_id", "kind", "span")
-    picked = cut_lineage(found.orderBy(order, "doc_id", "kind", "span").limit(EXAMPLES).withColumn("order", order))
+    found = cut_lineage(found.withColumn("order", order))
     value, before, after = (F.col(f"span.{c}") for c in ("value", "before", "after"))
     looser = {
         "email": F.replace(F.replace(value, F.lit("@"), F.lit(" (at) ")), F.lit("."), F.lit(" (dot) ")),
@@ -217,9 +219,9 @@ def _examples(spans: DataFrame) -> DataFrame:
         cases = F.array(
             *(F.struct(F.lit(y).alias("label"), _features(k, v, b, after).alias("f")) for y, v, b in ((1.0, value, before), (1.0, looser[k], before), (0.0, broken[k], glued if k == "email" else before), (0.0, looser[k], glued)))
         )
-        rows.append(picked.where(F.col("kind") == k).select("order", F.explode(cases).alias("x")))
+        rows.append(found.where(F.col("kind") == k).select("order", F.explode(cases).alias("x")))
     lists = F.array(*(F.struct(F.lit(0.0).alias("label"), _features("phone", _number_list(i), F.lit(""), F.lit("")).alias("f")) for i in range(3)))
-    rows.append(picked.where("kind = 'phone'").select("order", F.explode(lists).alias("x")))
+    rows.append(found.where("kind = 'phone'").select("order", F.explode(lists).alias("x")))
     named = (F.col("x.f")[i].alias(f) for i, f in enumerate(FEATURES))
     return reduce(DataFrame.unionByName, rows).select(
         F.col("x.label").alias("label"), (F.pmod("order", F.lit(5)) == 0).alias("held_out"), *named
@@ -250,11 +252,13 @@ class Selector:
     def __init__(self, spans: DataFrame):
         self.trees: list[tuple[float, tuple | float]] = []
         self.thresholds = dict.fromkeys(KINDS, 2.0)
-        examples = cut_lineage(_examples(spans).coalesce(1))
-        if examples.where("NOT held_out").select("label").distinct().count() < 2:
+        examples = _examples(spans)
+        training = examples.where("NOT held_out").groupBy("label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        training = cut_lineage(training)
+        if training.select("label").distinct().count() < 2:
             return
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-        model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(vectors.where("NOT held_out"))
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+        model = GBTClassifier(maxIter=10, maxDepth=4, maxBins=BINS, weightCol="n", seed=1).fit(vectors)
         printed = (t.toDebugString.strip("\n").split("\n")[1:] for t in model.trees)
         self.trees = [(w, _parse_tree(lines)) for w, lines in zip(model.treeWeights, printed, strict=True)]
         self._calibrate(examples.where("held_out"))

@@ -100,6 +100,13 @@ def test_number_lists_are_no_phone_numbers_and_long_tables_finish(spark):
     assert texts[2000] == f"{table} [EMAIL] {table}" and texts[5] == "please call [PHONE] or write to [EMAIL]"
 
 
+def test_every_strict_span_is_an_example(spark):
+    """All addresses are made up."""
+    text = F.concat(F.lit("write to a"), F.col("id"), F.lit("@b.example"))
+    docs = spark.range(4_500).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert personal_data._examples(personal_data.strict_spans(docs)).count() == 4 * 4_500
+
+
 def test_candidates_behind_a_threshold_reach_it(spark):
     class Constant(personal_data.Selector):
         def __init__(self):
