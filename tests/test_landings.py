@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import pipelines, sync
 from ledgerline.schemas import SCHEMAS
-from ledgerline.sources import feed_store
+from ledgerline.sources import feed_store, workbooks
 from ledgerline.tables import Tables
 
 DAY = dt.date(2024, 11, 1)
@@ -123,3 +123,12 @@ def test_backfill_reads_only_its_part_and_merges_only_its_span(spark, tmp_path,
     assert got == {("a", 3), ("b", None)}
     nothing = sync.backfill_feed_window(stored.where("false"), old, *args)
     assert sorted(map(repr, nothing.collect())) == sorted(map(repr, old.collect()))
+
+
+def test_payloads_reach_a_worker_a_few_at_a_time(spark, tmp_path):
+    files = spark.range(300).selectExpr("concat(id, '.json') AS file", "cast(repeat('x', cast(id AS int)) AS binary) AS content")
+    written = workbooks.write_payloads(files, str(tmp_path))
+    assert {r["file"]: r["bytes"] for r in written.collect()} == {f"{i}.json": i for i in range(300)}
+    assert (tmp_path / "299.json").read_bytes() == b"x" * 299
+    # An Arrow batch would hold thousands of payloads.
+    assert "InArrow" not in written._jdf.queryExecution().toString()
