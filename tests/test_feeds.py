@@ -175,3 +175,19 @@ def test_users_merge_and_wallet_last_arrival(spark):
     audit = {(r["run_seq"], r["feed"]): r for r in res.sync_runs.collect()}
     assert audit[(1, "deposits")]["status"] == "deposits: 1 synced"
     assert audit[(2, "wallet")]["run_line"] == "wallet: 1 synced"
+
+
+def test_one_pass_finds_the_members_of_every_record(spark):
+    """All records are made up."""
+    records = [
+        ("deposits", '{"UserId":1,"nickName":" ann ","mobile":"5550001","createTime":"2024-01-02 03:04:05"}'),
+        ("withdrawals", '{"userId":"2","bankName":"bob","phone":7.0,"updateTime":"2024-01-02"}'),
+        ("wallet", '{"user_id":3,"Game Name":"cy","username":"cyd","changeAfter":5}'),
+        ("other", '{"user_id":4,"username":"dee","update_time":"01/02/2024"}'),
+        ("wallet", '{"username":"nobody"}'),
+    ]
+    rows = spark.createDataFrame([(*r, f"f{i}.json", i, i) for i, r in enumerate(records)], "feed string, record string, file string, row_no long, run_seq long")
+    columns = ["user_id", "phone", "username", "update_time", "_ord"]
+    want = feeds.decode_identities(rows).where("reject_reason IS NULL").select(columns).collect()
+    got = feeds.identities_from(feeds.decode_records(rows, members=True)).select(columns).collect()
+    assert len(got) == 4 and sorted(got) == sorted(want)
