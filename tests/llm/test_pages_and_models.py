@@ -35,6 +35,28 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(shared) == best[-1][-1] and all(a[i] in found for i in shared)
 
 
+def test_shared_lines_may_repeat():
+    # Matching repeated lines in turn, the first with the first, finds only two.
+    assert page_text.shared_lines(list("abca"), list("bcaa")) == {1, 2, 3}
+    rng = random.Random(2)
+    for _ in range(300):
+        a, b = (rng.choices("abc", k=rng.randint(0, 12)) for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        found = iter(b)
+        shared = sorted(page_text.shared_lines(a, b))
+        assert len(shared) == best[-1][-1] and all(a[i] in found for i in shared)
+
+
+def test_copies_are_compared_with_a_different_page(spark):
+    page = "<body><div>Home</div><p>{}</p><div>Rights</div></body>"
+    rows = [(i, f"http://h.example/{i}", page.format("same" if i < 5 else "other")) for i in range(6)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {**dict.fromkeys(range(5), "same"), 5: "other"}
+
+
 def test_pages_without_marked_article_lose_shared_lines(spark):
     def page(i, text):
         return i, f"http://h.example/a/{i}", f"<body><div>Home</div><div>Welcome</div><div>{text}</div><div>Rights</div></body>"
